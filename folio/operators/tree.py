@@ -33,6 +33,14 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def checkpointed_counting(df: DataFrame, **counts: F.Column) -> tuple[DataFrame, dict]:
+    """Checkpoint `df`, then count the rows meeting each condition with one aggregate over
+    the checkpointed data."""
+    out = checkpointed(df)
+    row = out.agg(*[F.count_if(c).alias(k) for k, c in counts.items()]).collect()[0]
+    return out, row.asDict()
+
+
 def union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:
@@ -71,24 +79,19 @@ def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Wa
     web links, orphans, cycles and everything below them are dropped.
     """
     spark: SparkSession = nodes.sparkSession
-    first = checkpointed(first_rows(nodes) if dedupe else nodes)
-    folders = first.filter((F.col("type") == "folder") & (F.col("id") != root_id)).select(
-        "id", "parent_id", "name"
-    )
-    resolved = checkpointed(
-        spark.createDataFrame(
-            [(root_id, prefix, 0, [], True)],
-            "id string, path string, level int, chain array<string>, is_root boolean",
-        )
+    is_folder = (F.col("type") == "folder") & (F.col("id") != root_id)
+    first, c = checkpointed_counting(first_rows(nodes) if dedupe else nodes, folders=is_folder)
+    folders = first.filter(is_folder).select("id", "parent_id", "name")
+    resolved = spark.createDataFrame(
+        [(root_id, prefix, 0, [], True)],
+        "id string, path string, level int, chain array<string>, is_root boolean",
     )
     done = [resolved]
-    pending = checkpointed(
-        folders.select(
-            "id", F.col("parent_id").alias("anc"), F.col("name").alias("seg"),
-            F.lit(1).alias("hops"), _empty_ids().alias("ids"),
-        )
+    pending = folders.select(
+        "id", F.col("parent_id").alias("anc"), F.col("name").alias("seg"),
+        F.lit(1).alias("hops"), _empty_ids().alias("ids"),
     )
-    n_pending = pending.count()
+    n_pending = c["folders"]
     while n_pending:
         # Lookup of every folder's current state, resolved or not, by id.
         look = union_all(done).select(
@@ -106,7 +109,7 @@ def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Wa
                 F.col("hops").alias("_hops"), F.col("ids").alias("_ids"),
             )
         )
-        stepped = checkpointed(pending.join(look, "anc"))
+        stepped, c = checkpointed_counting(pending.join(look, "anc"), pending=~F.col("_r"))
         newly = stepped.filter("_r").select(
             "id",
             child_path(F.col("_path"), F.col("seg")).alias("path"),
@@ -117,17 +120,15 @@ def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Wa
             ).alias("chain"),
             F.lit(False).alias("is_root"),
         )
-        nxt = checkpointed(
-            stepped.filter(~F.col("_r")).select(
-                "id",
-                F.col("_anc").alias("anc"),
-                F.concat_ws("/", F.col("_seg"), F.col("seg")).alias("seg"),
-                (F.col("_hops") + F.col("hops")).alias("hops"),
-                F.concat(F.col("_ids"), F.array("anc"), F.col("ids")).alias("ids"),
-            )
+        nxt = stepped.filter(~F.col("_r")).select(
+            "id",
+            F.col("_anc").alias("anc"),
+            F.concat_ws("/", F.col("_seg"), F.col("seg")).alias("seg"),
+            (F.col("_hops") + F.col("hops")).alias("hops"),
+            F.concat(F.col("_ids"), F.array("anc"), F.col("ids")).alias("ids"),
         )
         done.append(newly)
-        n_next = nxt.count()
+        n_next = c["pending"]
         if n_next == n_pending:
             break  # nothing resolved or dropped: only cycles remain
         pending, n_pending = nxt, n_next
@@ -211,11 +212,9 @@ def orphans(w: Walk) -> DataFrame:
     lost = checkpointed(
         w.nodes.select("id", "type", "name", "parent_id").join(anchors, "parent_id", "left_anti")
     )
-    state = checkpointed(
-        lost.select(
-            "id", F.col("type").alias("t"), F.col("parent_id").alias("anc"),
-            F.lit(False).alias("nf"), F.lit(True).alias("own"),
-        )
+    state = lost.select(
+        "id", F.col("type").alias("t"), F.col("parent_id").alias("anc"),
+        F.lit(False).alias("nf"), F.lit(True).alias("own"),
     )
     moving_before = None
     while True:
@@ -225,7 +224,7 @@ def orphans(w: Walk) -> DataFrame:
         )
         stepped = state.join(look, "anc", "left")
         jump = F.col("_ganc").isNotNull()
-        state = checkpointed(
+        state, c = checkpointed_counting(
             stepped.select(
                 "id", "t",
                 F.when(jump, F.col("_ganc")).otherwise(F.col("anc")).alias("anc"),
@@ -233,10 +232,11 @@ def orphans(w: Walk) -> DataFrame:
                 .otherwise(F.col("nf")).alias("nf"),
                 (F.col("own") & ~jump).alias("own"),
                 jump.alias("_moved"),
-            )
+            ),
+            moved=F.col("_moved"),
         )
-        moving = state.filter("_moved").count()
         state = state.drop("_moved")
+        moving = c["moved"]
         if moving == 0 or moving == moving_before:
             break
         moving_before = moving

@@ -13,6 +13,7 @@ the run: the affected rows stay pending for the next run.
 
 from __future__ import annotations
 
+import time
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -55,6 +56,7 @@ class SyncResult:
     metrics: DataFrame
     workspace: Workspace
     outputs: dict[str, DataFrame] = field(default_factory=dict)
+    seconds: dict[str, float] = field(default_factory=dict)
 
 
 def resolve_root(state: DataFrame, cfg: SyncConfig) -> str:
@@ -81,6 +83,7 @@ class _Run:
         self.store = store or TableStore(ws.child("store"))
         self.stop_after = stop_after
         self.current: dict[str, DataFrame] = {}
+        self.seconds: dict[str, float] = {}
 
     def table(self, name: str) -> DataFrame:
         return self.current[name]
@@ -91,10 +94,12 @@ class _Run:
         return read_table(self.spark, self.location, name)
 
     def commit(self, name: str, build, schema=None) -> DataFrame:
+        t0 = time.perf_counter()
         if self.ws.committed(name) is not None:
             out = self.ws.read(name, schema)
         else:
             out = self.ws.write(build(), name)
+        self.seconds[name] = round(time.perf_counter() - t0, 3)
         if self.stop_after == name:
             raise SyncStopped(name)
         return out
@@ -125,7 +130,9 @@ class _Run:
             return
         nodes = self.source("source_nodes")
         root = resolve_root(self.table("sync_state"), self.cfg)
+        t0 = time.perf_counter()
         w = walk(nodes, root, self.cfg.prefix)
+        self.seconds["discover/walk"] = round(time.perf_counter() - t0, 3)
         ts = self.cfg.ts
         sf = self.table("staged_folders")
         self.current["staged_folders"] = self.commit(
@@ -331,7 +338,7 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
         "assignments": ws.read("backfill_documents/assignments"),
     }
     return SyncResult(tables=tables, metrics=r.metrics(skip_discovery), workspace=ws,
-                      outputs=outputs)
+                      outputs=outputs, seconds=r.seconds)
 
 
 def publish(result: SyncResult, location: str) -> None:
