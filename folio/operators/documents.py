@@ -134,6 +134,7 @@ def enqueue_documents(documents: DataFrame, staged_files: DataFrame, run_ts: dt.
     keys = staged_files.select("document_id").distinct().withColumn("_staged", F.lit(True))
     j = documents.join(keys, "document_id", "left")
     go = enqueue_eligible_flag() & F.col("_staged").isNotNull()
+    carried = [c for c in documents.columns if c.startswith("_")]
     out = j.select(
         *[
             F.when(go, F.lit(run_ts).cast("timestamp")).otherwise(F.col(c)).alias(c)
@@ -143,6 +144,7 @@ def enqueue_documents(documents: DataFrame, staged_files: DataFrame, run_ts: dt.
             else F.col(c)
             for c in DOC_COLUMNS
         ],
+        *carried,
         go.alias("_go"),
     )
     report = flag_counts(out, {"enqueued": "_go"})

@@ -3,7 +3,10 @@
 Steps, in order: discover (walk and stage), replicate_folders, replicate_files,
 register, backfill_folders, backfill_documents, propagate_groups, enqueue,
 record_state. Each step reads the committed outputs of the steps before it
-and commits its own to the run's workspace. A run interrupted anywhere,
+and commits its own to the run's workspace. Steps that only add rows
+(discovery, registration) commit just the new rows; the catalog placement,
+group propagation and enqueueing touch disjoint columns and are applied in
+one pass, so every table is rewritten at most once per run. A run interrupted anywhere,
 even between two outputs of one step, resumes from the first output that is
 not committed when started again with the same run id; since every output
 is a deterministic function of committed inputs, the resumed run ends with
@@ -83,6 +86,7 @@ class _Run:
         self.store = store or TableStore(ws.child("store"))
         self.stop_after = stop_after
         self.current: dict[str, DataFrame] = {}
+        self.out: dict[str, DataFrame] = {}
         self.seconds: dict[str, float] = {}
 
     def table(self, name: str) -> DataFrame:
@@ -100,6 +104,7 @@ class _Run:
         else:
             out = self.ws.write(build(), name)
         self.seconds[name] = round(time.perf_counter() - t0, 3)
+        self.out[name] = out
         if self.stop_after == name:
             raise SyncStopped(name)
         return out
@@ -119,34 +124,33 @@ class _Run:
             else:
                 self.current[n] = read_table(self.spark, self.location, n)
 
-    # Steps
+    # Steps. Each commits only what it adds or changes; later steps read the
+    # committed pieces, and each table is rewritten at most once per run.
 
     def discover(self) -> None:
-        names = ["discover/staged_folders", "discover/staged_files", "discover/metrics"]
-        if all(self.ws.committed(n) for n in names):
-            self.current["staged_folders"] = self.ws.read(names[0], STAGED_FOLDERS)
-            self.current["staged_files"] = self.ws.read(names[1], STAGED_FILES)
-            self.done("discover")
-            return
-        nodes = self.source("source_nodes")
-        root = resolve_root(self.table("sync_state"), self.cfg)
-        t0 = time.perf_counter()
-        w = walk(nodes, root, self.cfg.prefix)
-        self.seconds["discover/walk"] = round(time.perf_counter() - t0, 3)
-        ts = self.cfg.ts
-        sf = self.table("staged_folders")
-        self.current["staged_folders"] = self.commit(
-            names[0], lambda: sf.unionByName(staging.stage_new_folders(sf, w, ts)), STAGED_FOLDERS
-        )
-        st = self.table("staged_files")
-        self.current["staged_files"] = self.commit(
-            names[1], lambda: st.unionByName(staging.stage_new_files(st, w, ts)), STAGED_FILES
-        )
-        self.commit(names[2], lambda: _metric_rows(
-            w.items.agg(
-                F.count_if(F.col("type") == "file").alias("files_seen"),
-                F.count_if(F.col("type") == "folder").alias("folders_seen"),
-            ), ["files_seen", "folders_seen"]))
+        names = ["discover/new_folders", "discover/new_files"]
+        sf, st = self.table("staged_folders"), self.table("staged_files")
+        if all(self.ws.committed(n) for n in names) and self.ws.get_value("discover/seen"):
+            new_folders = self.commit(names[0], None, STAGED_FOLDERS)
+            new_files = self.commit(names[1], None, STAGED_FILES)
+        else:
+            nodes = self.source("source_nodes")
+            root = resolve_root(self.table("sync_state"), self.cfg)
+            t0 = time.perf_counter()
+            w = walk(nodes, root, self.cfg.prefix)
+            self.seconds["discover/walk"] = round(time.perf_counter() - t0, 3)
+            ts = self.cfg.ts
+            new_folders = self.commit(names[0], lambda: staging.stage_new_folders(sf, w, ts),
+                                      STAGED_FOLDERS)
+            new_files = self.commit(names[1], lambda: staging.stage_new_files(st, w, ts),
+                                    STAGED_FILES)
+            seen = w.items.agg(
+                F.count_if(F.col("type") == "file").alias("f"),
+                F.count_if(F.col("type") == "folder").alias("d"),
+            ).collect()[0]
+            self.ws.put_value("discover/seen", f"{seen.f} {seen.d}")
+        self.current["staged_folders"] = sf.unionByName(new_folders)
+        self.current["staged_files"] = st.unionByName(new_files)
         self.done("discover")
 
     def replicate_folders(self) -> None:
@@ -160,22 +164,14 @@ class _Run:
             "replicate_folders/staged_folders",
             lambda: staging.mark_folders_created(sf, failed), STAGED_FOLDERS,
         )
-        self.commit("replicate_folders/metrics", lambda: _metric_rows(
-            outcomes.agg(
-                F.count_if(F.col("outcome") == "created").alias("folders_created"),
-                F.count_if(F.col("outcome") != "created").alias("folder_errors"),
-            ), ["folders_created", "folder_errors"]))
         self.done("replicate_folders")
 
     def replicate_files(self, blobs: DataFrame) -> None:
         st = self.table("staged_files")
         plan = staging.copy_plan(st, blobs)
-        written = self.commit(
-            "replicate_files/written",
-            lambda: self.store.put_objects(staging.objects_to_write(plan)),
-        )
 
         def outcomes() -> DataFrame:
+            written = self.store.put_objects(staging.objects_to_write(plan))
             failed = written.filter(F.col("error").isNotNull()).select(
                 "object_key", F.col("error").alias("_werr")
             )
@@ -193,11 +189,6 @@ class _Run:
             "replicate_files/staged_files", lambda: staging.apply_copy_outcomes(st, out),
             STAGED_FILES,
         )
-        self.commit("replicate_files/metrics", lambda: _metric_rows(
-            out.agg(
-                F.count_if(F.col("outcome") == "ok").alias("files_copied"),
-                F.count_if(F.col("outcome") != "ok").alias("file_errors"),
-            ), ["files_copied", "file_errors"]))
         self.done("replicate_files")
 
     def register(self) -> None:
@@ -208,12 +199,7 @@ class _Run:
             lambda: docs.new_documents(st, acc, d, c.link_prefix, c.source_label),
             CATALOG_DOCUMENTS,
         )
-        self.current["catalog_documents"] = self.commit(
-            "register/catalog_documents",
-            lambda: d.select(*docs.DOC_COLUMNS).unionByName(new), CATALOG_DOCUMENTS,
-        )
-        self.commit("register/metrics", lambda: _metric_rows(
-            new.agg(F.count(F.lit(1)).alias("documents_inserted")), ["documents_inserted"]))
+        self.current["catalog_documents"] = d.select(*docs.DOC_COLUMNS).unionByName(new)
         self.done("register")
 
     def backfill_folders(self) -> None:
@@ -227,60 +213,43 @@ class _Run:
 
         flagged = self.commit("backfill_folders/catalog_folders", build)
         self.current["catalog_folders"] = flagged.select(*hier.FOLDER_COLUMNS)
-        self.commit("backfill_folders/metrics", lambda: _metric_rows(
-            flagged.agg(F.count_if("_wired").alias("links_wired")), ["links_wired"]))
         self.done("backfill_folders")
 
     def backfill_documents(self) -> None:
         c = self.cfg
         d, st, cf = self.table("catalog_documents"), self.table("staged_files"), self.table("catalog_folders")
-        assigned = self.commit(
+        self.commit(
             "backfill_documents/assignments",
             lambda: hier.assign_folders(d, st, cf, c.account_scope, c.strip_segments),
         )
+        self.done("backfill_documents")
+
+    def enrich(self) -> None:
+        """Placement, group propagation and enqueueing in one pass over the catalog.
+
+        The three read and write disjoint columns (folder_id; match_group_id;
+        enqueued_at and priority, judged on other columns), so applying them
+        together equals applying them in order, with one rewrite instead of three.
+        """
+        c = self.cfg
+        d, acc, st = self.table("catalog_documents"), self.table("accounts"), self.table("staged_files")
+        assigned = self.out["backfill_documents/assignments"]
 
         def build() -> DataFrame:
             found = assigned.filter(F.col("folder_id").isNotNull()).select(
                 "id", F.col("folder_id").alias("_fid")
             )
-            return d.join(found, "id", "left").select(*[
+            placed = d.join(found, "id", "left").select(*[
                 F.coalesce("folder_id", "_fid").alias(x) if x == "folder_id" else F.col(x)
                 for x in docs.DOC_COLUMNS
             ])
+            grouped, _ = docs.propagate_match_group(placed, acc, keep_flags=True)
+            queued, _ = docs.enqueue_documents(grouped, st, c.ts, c.priority, keep_flags=True)
+            return queued
 
-        self.current["catalog_documents"] = self.commit(
-            "backfill_documents/catalog_documents", build, CATALOG_DOCUMENTS
-        )
-        self.commit("backfill_documents/metrics", lambda: _metric_rows(
-            assigned.agg(
-                F.count_if(F.col("folder_id").isNotNull()).alias("documents_assigned"),
-                F.count_if(F.col("folder_id").isNull()).alias("documents_unresolved"),
-            ), ["documents_assigned", "documents_unresolved"]))
-        self.done("backfill_documents")
-
-    def propagate_groups(self) -> None:
-        d, acc = self.table("catalog_documents"), self.table("accounts")
-        flagged = self.commit(
-            "propagate_groups/catalog_documents",
-            lambda: docs.propagate_match_group(d, acc, keep_flags=True)[0],
-        )
-        self.current["catalog_documents"] = flagged.select(*docs.DOC_COLUMNS)
-        self.commit("propagate_groups/metrics", lambda: _metric_rows(
-            flagged.agg(F.count_if("_matched").alias("groups_matched"),
-                        F.count_if("_changed").alias("groups_changed")),
-            ["groups_matched", "groups_changed"]))
         self.done("propagate_groups")
-
-    def enqueue(self) -> None:
-        c = self.cfg
-        d, st = self.table("catalog_documents"), self.table("staged_files")
-        flagged = self.commit(
-            "enqueue/catalog_documents",
-            lambda: docs.enqueue_documents(d, st, c.ts, c.priority, keep_flags=True)[0],
-        )
+        flagged = self.commit("enrich/catalog_documents", build)
         self.current["catalog_documents"] = flagged.select(*docs.DOC_COLUMNS)
-        self.commit("enqueue/metrics", lambda: _metric_rows(
-            flagged.agg(F.count_if("_go").alias("documents_enqueued")), ["documents_enqueued"]))
         self.done("enqueue")
 
     def record_state(self) -> None:
@@ -292,11 +261,35 @@ class _Run:
         self.done("record_state")
 
     def metrics(self, skip_discovery: bool) -> DataFrame:
-        steps = [s for s in STEPS if s != "record_state" and not (skip_discovery and s == "discover")]
-        parts = [self.ws.read(f"{s}/metrics") for s in steps]
-        if skip_discovery:
-            parts.append(self.spark.createDataFrame(
-                [("files_seen", 0), ("folders_seen", 0)], "metric string, value bigint"))
+        """(metric, value) rows, aggregated from the committed outputs on demand."""
+        seen = (self.ws.get_value("discover/seen") or "0 0").split()
+        parts = [
+            self.spark.createDataFrame(
+                [("files_seen", int(seen[0])), ("folders_seen", int(seen[1]))],
+                "metric string, value bigint",
+            ),
+            _metric_rows(self.out["replicate_folders/outcomes"].agg(
+                F.count_if(F.col("outcome") == "created").alias("folders_created"),
+                F.count_if(F.col("outcome") != "created").alias("folder_errors"),
+            ), ["folders_created", "folder_errors"]),
+            _metric_rows(self.out["replicate_files/outcomes"].agg(
+                F.count_if(F.col("outcome") == "ok").alias("files_copied"),
+                F.count_if(F.col("outcome") != "ok").alias("file_errors"),
+            ), ["files_copied", "file_errors"]),
+            _metric_rows(self.out["register/new_documents"].agg(
+                F.count(F.lit(1)).alias("documents_inserted")), ["documents_inserted"]),
+            _metric_rows(self.out["backfill_folders/catalog_folders"].agg(
+                F.count_if("_wired").alias("links_wired")), ["links_wired"]),
+            _metric_rows(self.out["backfill_documents/assignments"].agg(
+                F.count_if(F.col("folder_id").isNotNull()).alias("documents_assigned"),
+                F.count_if(F.col("folder_id").isNull()).alias("documents_unresolved"),
+            ), ["documents_assigned", "documents_unresolved"]),
+            _metric_rows(self.out["enrich/catalog_documents"].agg(
+                F.count_if("_matched").alias("groups_matched"),
+                F.count_if("_changed").alias("groups_changed"),
+                F.count_if("_go").alias("documents_enqueued"),
+            ), ["groups_matched", "groups_changed", "documents_enqueued"]),
+        ]
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
@@ -327,15 +320,15 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
     r.register()
     r.backfill_folders()
     r.backfill_documents()
-    r.propagate_groups()
-    r.enqueue()
+    r.enrich()
     r.record_state()
     tables = {k: r.current[k] for k in (
         "staged_files", "staged_folders", "sync_state", "catalog_documents", "catalog_folders")}
     outputs = {
-        "copy_outcomes": ws.read("replicate_files/outcomes", COPY_OUTCOMES),
-        "folder_outcomes": ws.read("replicate_folders/outcomes"),
-        "assignments": ws.read("backfill_documents/assignments"),
+        "copy_outcomes": r.out["replicate_files/outcomes"],
+        "folder_outcomes": r.out["replicate_folders/outcomes"],
+        "assignments": r.out["backfill_documents/assignments"],
+        "new_documents": r.out["register/new_documents"],
     }
     return SyncResult(tables=tables, metrics=r.metrics(skip_discovery), workspace=ws,
                       outputs=outputs, seconds=r.seconds)
