@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -72,6 +74,78 @@ def test_parse_timestamp(spark, text, expected):
         assert got.replace(tzinfo=UTC) == expected
 
 
+def _parse_plain(text):
+    """The accepted forms, parsed with Python's re and datetime, as microseconds since 1970."""
+    if text is None:
+        return None
+    ext = re.fullmatch(
+        r"(\d{4})-(\d{2})-(\d{2})(?:[T ](\d{2}):(\d{2})(?::(\d{2})(?:\.(\d{1,6}))?)?"
+        r"(Z|[+-]\d{2}:\d{2})?)?", text, re.ASCII)
+    cmp_ = re.fullmatch(r"(\d{4})(\d{2})(\d{2})T(\d{2})(\d{2})(\d{2})(Z|[+-]\d{2}:\d{2})?",
+                        text, re.ASCII)
+    if ext:
+        y, mo, d, h, mi, sec, frac, zone = ext.groups()
+    elif cmp_:
+        (y, mo, d, h, mi, sec, zone), frac = cmp_.groups(), None
+    else:
+        return None
+    try:
+        t = dt.datetime(int(y), int(mo), int(d), int(h or 0), int(mi or 0), int(sec or 0),
+                        int((frac or "").ljust(6, "0")), tzinfo=UTC)
+    except ValueError:
+        return None
+    if zone and zone != "Z":
+        oh, om = int(zone[1:3]), int(zone[4:6])
+        if oh > 23 or om > 59:
+            return None
+        sign = -1 if zone[0] == "-" else 1
+        t = t - sign * dt.timedelta(hours=oh, minutes=om)
+    return (t - dt.datetime(1970, 1, 1, tzinfo=UTC)) // dt.timedelta(microseconds=1)
+
+
+def _random_time_text(rng):
+    def two(hi):
+        return f"{rng.randint(0, hi):02d}"
+
+    y = f"{rng.choice([rng.randint(1000, 9999), rng.randint(0, 9999)]):04d}"
+    date = [y, two(13), two(32)]
+    clock = [two(25), two(61), two(61)]
+    frac = "".join(rng.choice("0123456789") for _ in range(rng.randint(1, 7)))
+    zone = rng.choice(["", "Z", f"+{two(25)}:{two(61)}", f"-{two(25)}:{two(61)}", "+0100", "z"])
+    if rng.random() < 0.2:
+        text = "".join(date) + "T" + "".join(clock) + zone
+    else:
+        text = "-".join(date)
+        k = rng.randint(0, 4)
+        if k >= 1:
+            text += rng.choice("T T") + ":".join(clock[:2])
+        if k >= 2:
+            text += ":" + clock[2]
+        if k >= 3:
+            text += "." + frac
+        if k >= 1:
+            text += zone
+    mutate = rng.random()
+    if mutate < 0.05:
+        text = " " + text
+    elif mutate < 0.1:
+        text = text + rng.choice(["\n", " ", "x"])
+    elif mutate < 0.15:
+        text = text[: rng.randint(0, len(text))]
+    return text
+
+
+def test_parse_timestamp_matches_plain_parser(spark):
+    # Made-up modified-time texts: valid and invalid dates, clocks, fractions and zones.
+    rng = random.Random(7)
+    texts = [_random_time_text(rng) for _ in range(3000)] + [t for t, _ in TIMES]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, v string")
+    got = {r.i: r.us for r in df.select("i", F.unix_micros(parse_timestamp("v")).alias("us")).collect()}
+    bad = [(t, got[i], _parse_plain(t)) for i, t in enumerate(texts) if got[i] != _parse_plain(t)]
+    assert not bad, bad[:5]
+    assert sum(v is not None for v in got.values()) > 500
+
+
 MIMES = [
     ("25504446", "application/pdf"),
     ("89504E470D0A1A0A", "image/png"),
