@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from folio.functions.paths import folder_key, path_depth
 from folio.jobs.common import (
-    basename_sql, busiest_account, folder_id_sql, parent_sql, relpath_sql, scratch, table,
+    FIRST_SQL, basename_sql, busiest_account, folder_id_sql, parent_sql, relpath_sql, scratch,
+    table,
 )
 from folio.operators import documents as docs
 from folio.operators import hierarchy as hier
@@ -217,6 +218,49 @@ def unresolved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
                                      table(spark, tables_dir, "catalog_folders"))
 
 
+# ---- why documents stay unplaced ----
+
+UNPLACED_DOCUMENT_CAUSES_SQL = "WITH " + _CANDIDATES_CTE + f""",
+{FIRST_SQL},
+matched AS (
+  SELECT DISTINCT f.folder_path, a.id AS account_id
+  FROM staged_folders f JOIN accounts a ON starts_with(f.folder_path, a.root_path)
+)
+SELECT c.id, c.document_id, c.account_id, c.relative_path, s.folder_path,
+       p.folder_path AS staged_folder_path,
+       CASE WHEN s.folder_path NOT IN (SELECT folder_path FROM staged_folders)
+                 AND p.folder_path IS NOT NULL AND p.folder_path <> s.folder_path
+            THEN 'folder_renamed'
+            WHEN s.folder_path NOT IN (SELECT folder_path FROM staged_folders)
+            THEN 'folder_not_staged'
+            WHEN EXISTS (SELECT 1 FROM matched m WHERE m.folder_path = s.folder_path
+                         AND m.account_id = c.account_id)
+            THEN 'folder_not_built'
+            ELSE 'folder_outside_root' END AS cause
+FROM cand c JOIN staged_files s USING (document_id)
+LEFT JOIN first_rows n ON n.id = c.document_id AND n.type = 'file'
+LEFT JOIN staged_folders p ON p.folder_id = n.parent_id
+WHERE NOT EXISTS (SELECT 1 FROM look l WHERE l.account_id = c.account_id
+                  AND l.relative_path = c.relative_path)
+"""
+
+
+def unplaced_document_causes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Live documents of the catalog as it stands that have no folder to be placed in,
+    each with its cause.
+
+    'folder_not_built' documents are placed by the next folder backfill; the
+    others never are, because the catalog cannot get their folder from
+    staging: it was renamed after staging, never staged, or lies outside the
+    account root.
+    """
+    return hier.unplaced_document_causes(
+        table(spark, tables_dir, "catalog_documents"), table(spark, tables_dir, "staged_files"),
+        table(spark, tables_dir, "staged_folders"), table(spark, tables_dir, "catalog_folders"),
+        table(spark, tables_dir, "accounts"), table(spark, tables_dir, "source_nodes"),
+    )
+
+
 # ---- one account: backfill and rollback ----
 
 _BUSIEST_FOLDERS_SQL = """(SELECT arg_min(account_id, (-n, account_id)) FROM (

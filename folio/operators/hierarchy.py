@@ -24,6 +24,7 @@ from pyspark.sql import types as T
 from folio.functions.ids import folder_id_for
 from folio.functions.paths import base_name, parent_path, relative_path
 from folio.operators.documents import DOC_COLUMNS, flag_counts
+from folio.operators.listing import first_rows
 from folio.operators.matching import accounts_for_files, accounts_for_folders
 from folio.schemas import CATALOG_FOLDERS
 
@@ -174,6 +175,62 @@ def unresolved_documents(documents: DataFrame, staged_files: DataFrame,
     )
 
 
+def unplaced_document_causes(documents: DataFrame, staged_files: DataFrame,
+                             staged_folders: DataFrame, catalog_folders: DataFrame,
+                             accounts: DataFrame, nodes: DataFrame, segments: int = 2
+                             ) -> DataFrame:
+    """Why each candidate document has no live folder at its relative path.
+
+    Causes, first that applies:
+      folder_renamed      no staged folder has the file's folder path, but the
+                          file's parent folder is staged under another path
+                          (staging keeps the first path it saw);
+      folder_not_staged   no staged folder has the file's folder path at all;
+      folder_not_built    a staged folder has the path and matches the account:
+                          the folder backfill has not run since;
+      folder_outside_root a staged folder has the path but not under the account's
+                          root (a root ending in '/' captures a folder's files
+                          but not the folder).
+    Every lookup is an equi-join on a deduplicated key; the parent of a file
+    comes from its earliest listing capture.
+    """
+    unplaced = assign_folders(documents, staged_files, catalog_folders, None, segments).filter(
+        F.col("folder_id").isNull()
+    ).drop("folder_id")
+    files = staged_files.select("document_id", "folder_path")
+    parent = first_rows(nodes).filter(F.col("type") == "file").select(
+        F.col("id").alias("document_id"), "parent_id"
+    )
+    parent_staged = staged_folders.select(
+        F.col("folder_id").alias("parent_id"), F.col("folder_path").alias("staged_folder_path")
+    )
+    paths = staged_folders.select("folder_path").distinct()
+    staged_paths = paths.withColumn("_staged", F.lit(True))
+    in_root = accounts_for_folders(paths, accounts).select(
+        "folder_path", "account_id", F.lit(True).alias("_in_root")
+    ).distinct()
+    j = (
+        unplaced.join(files, "document_id")
+        .join(parent, "document_id", "left")
+        .join(parent_staged, "parent_id", "left")
+        .join(staged_paths, "folder_path", "left")
+        .join(in_root, ["folder_path", "account_id"], "left")
+    )
+    moved = F.col("staged_folder_path").isNotNull() & (
+        F.col("staged_folder_path") != F.col("folder_path")
+    )
+    cause = (
+        F.when(F.col("_staged").isNull() & moved, F.lit("folder_renamed"))
+        .when(F.col("_staged").isNull(), F.lit("folder_not_staged"))
+        .when(F.col("_in_root").isNotNull(), F.lit("folder_not_built"))
+        .otherwise(F.lit("folder_outside_root"))
+    )
+    return j.select(
+        "id", "document_id", "account_id", "relative_path", "folder_path", "staged_folder_path",
+        cause.alias("cause"),
+    )
+
+
 def backfill_documents(documents: DataFrame, staged_files: DataFrame, catalog_folders: DataFrame,
                        account_id: str | None = None, segments: int = 2
                        ) -> tuple[DataFrame, DataFrame]:
@@ -278,5 +335,6 @@ __all__ = [
     "accounts_for_files", "assign_folders", "backfill_documents", "backfill_folders",
     "catalog_invariants", "dangling_account_roots", "document_candidates", "folder_matches",
     "folder_path_parts", "insert_catalog_folders", "link_parents", "live", "path_variants",
+    "unplaced_document_causes",
     "rollback_folders", "unresolved_documents", "with_relative_path",
 ]
