@@ -26,6 +26,7 @@ from folio.functions.paths import base_name, parent_path, relative_path
 from folio.operators.documents import DOC_COLUMNS, flag_counts
 from folio.operators.listing import first_rows
 from folio.operators.matching import accounts_for_files, accounts_for_folders
+from folio.operators.tree import checkpointed
 from folio.schemas import CATALOG_FOLDERS
 
 FOLDER_COLUMNS = [f.name for f in CATALOG_FOLDERS.fields]
@@ -65,15 +66,18 @@ def insert_catalog_folders(staged_folders: DataFrame, accounts: DataFrame,
                            catalog_folders: DataFrame, account_id: str | None = None,
                            segments: int = 2) -> DataFrame:
     """New catalog folder rows: one per (account, relative path) no live row holds."""
+    keys = ["account_id", "path"]
     m = folder_matches(staged_folders, accounts, account_id).select(
         "account_id", relative_path(F.col("folder_path"), segments).alias("path")
     ).filter(F.col("path") != "").distinct()
-    held = live(catalog_folders).select("account_id", "path").distinct()
-    todo = m.join(held, ["account_id", "path"], "left_anti")
-    # Soft-deleted rows at the key count as generations, so a re-created
-    # folder never reuses a deleted row's id.
-    gens = catalog_folders.groupBy("account_id", "path").agg(F.count(F.lit(1)).alias("_gen"))
-    return todo.join(gens, ["account_id", "path"], "left").select(
+    # One aggregate over the catalog tells whether a live row holds each key and
+    # how many rows it has. Soft-deleted rows count as generations, so a
+    # re-created folder never reuses a deleted row's id.
+    held = catalog_folders.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("_gen"), F.count_if(F.col("deleted_at").isNull()).alias("_live")
+    )
+    todo = m.join(held, keys, "left").filter(F.coalesce("_live", F.lit(0)) == 0)
+    return todo.select(
         folder_id_for("account_id", "path", F.coalesce("_gen", F.lit(0))).alias("id"),
         "account_id",
         base_name(F.col("path")).alias("name"),
@@ -87,27 +91,31 @@ def link_parents(catalog_folders: DataFrame, account_id: str | None = None,
                  keep_flags: bool = False) -> tuple[DataFrame, DataFrame]:
     """Wire each live, unlinked folder with a '/' in its path to the live folder at its parent path.
 
+    Only those candidates meet the parent lookup; every other row passes
+    through without a shuffle, so a catalog that is mostly linked costs one
+    aggregate, not a join of the whole table.
+
     Returns (next catalog_folders, report with `links_wired`).
     """
     parents = live(catalog_folders).groupBy(
         "account_id", F.col("path").alias("_ppath")
     ).agg(F.min("id").alias("_pid"))
-    child = (
+    child = F.coalesce(
         F.col("deleted_at").isNull() & F.col("parent_id").isNull()
-        & F.col("path").contains("/") & in_scope("account_id", account_id)
-    )
-    keyed = catalog_folders.withColumn(
-        "_ppath", F.when(child, parent_path(F.col("path")))
+        & F.col("path").contains("/") & in_scope("account_id", account_id),
+        F.lit(False),
     )
-    j = keyed.join(parents, ["account_id", "_ppath"], "left")
-    wired = F.col("_pid").isNotNull()
-    out = j.select(
+    cand = catalog_folders.filter(child).withColumn("_ppath", parent_path(F.col("path")))
+    j = cand.join(parents, ["account_id", "_ppath"], "left")
+    linked = j.select(
         *[
             F.coalesce(F.col("parent_id"), F.col("_pid")).alias(c) if c == "parent_id" else F.col(c)
             for c in FOLDER_COLUMNS
         ],
-        wired.alias("_wired"),
+        F.col("_pid").isNotNull().alias("_wired"),
     )
+    rest = catalog_folders.filter(~child).select(*FOLDER_COLUMNS, F.lit(False).alias("_wired"))
+    out = linked.unionByName(rest)
     report = flag_counts(out, {"links_wired": "_wired"})
     return (out if keep_flags else out.select(*FOLDER_COLUMNS)), report
 
@@ -117,15 +125,18 @@ def backfill_folders(staged_folders: DataFrame, accounts: DataFrame, catalog_fol
                      ) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Build the folder forest from all staged folders, then link parents.
 
-    Returns (next catalog_folders, inserted rows, link report). With no staged
-    folders nothing changes, links included.
+    The inserted rows are materialized once (they feed both the parent lookup
+    and the rows to link). Returns (next catalog_folders, inserted rows, link
+    report). With no staged folders nothing changes, links included.
     """
     spark = catalog_folders.sparkSession
     if staged_folders.isEmpty():
         empty = spark.createDataFrame([], CATALOG_FOLDERS)
         same = catalog_folders.withColumn("_wired", F.lit(False)) if keep_flags else catalog_folders
         return same, empty, spark.createDataFrame([(0,)], "links_wired long")
-    new = insert_catalog_folders(staged_folders, accounts, catalog_folders, account_id, segments)
+    new = checkpointed(
+        insert_catalog_folders(staged_folders, accounts, catalog_folders, account_id, segments)
+    )
     grown = catalog_folders.select(*FOLDER_COLUMNS).unionByName(new)
     linked, report = link_parents(grown, account_id, keep_flags)
     return linked, new, report
