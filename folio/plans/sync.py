@@ -230,22 +230,32 @@ class _Run:
         The three read and write disjoint columns (folder_id; match_group_id;
         enqueued_at and priority, judged on other columns), so applying them
         together equals applying them in order, with one rewrite instead of three.
+        Documents none of them can change skip the joins.
         """
         c = self.cfg
         d, acc, st = self.table("catalog_documents"), self.table("accounts"), self.table("staged_files")
         assigned = self.out["backfill_documents/assignments"]
 
         def build() -> DataFrame:
+            # Only documents with no folder, no group, or eligible for the queue can
+            # change; the rest pass through without meeting any join.
+            touch = (
+                F.col("folder_id").isNull() | F.col("match_group_id").isNull()
+                | docs.enqueue_eligible_flag()
+            )
             found = assigned.filter(F.col("folder_id").isNotNull()).select(
                 "id", F.col("folder_id").alias("_fid")
             )
-            placed = d.join(found, "id", "left").select(*[
+            placed = d.filter(touch).join(found, "id", "left").select(*[
                 F.coalesce("folder_id", "_fid").alias(x) if x == "folder_id" else F.col(x)
                 for x in docs.DOC_COLUMNS
             ])
             grouped, _ = docs.propagate_match_group(placed, acc, keep_flags=True)
             queued, _ = docs.enqueue_documents(grouped, st, c.ts, c.priority, keep_flags=True)
-            return queued
+            rest = d.filter(~touch).select(
+                *docs.DOC_COLUMNS, *[F.lit(False).alias(f) for f in ("_matched", "_changed", "_go")]
+            )
+            return queued.unionByName(rest)
 
         self.done("propagate_groups")
         flagged = self.commit("enrich/catalog_documents", build)
