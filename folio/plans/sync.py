@@ -72,6 +72,19 @@ def resolve_root(state: DataFrame, cfg: SyncConfig) -> str:
     return row[0].value
 
 
+def files_seen(w) -> int:
+    """Files the walk reached, counted per parent folder first (a map-side aggregate),
+    so counting needs no second join of every file with its folder."""
+    direct = w.nodes.filter(F.col("type") == "file").groupBy("parent_id").agg(
+        F.count(F.lit(1)).alias("n")
+    )
+    parents = w.folders.select(F.col("id").alias("parent_id")).unionByName(
+        w.nodes.sparkSession.createDataFrame([(w.root_id,)], "parent_id string")
+    )
+    row = direct.join(parents, "parent_id").agg(F.sum("n").alias("n")).collect()[0]
+    return int(row.n or 0)
+
+
 def _metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row frame of counts into (metric, value) rows."""
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
@@ -144,11 +157,7 @@ class _Run:
                                       STAGED_FOLDERS)
             new_files = self.commit(names[1], lambda: staging.stage_new_files(st, w, ts),
                                     STAGED_FILES)
-            seen = w.items.agg(
-                F.count_if(F.col("type") == "file").alias("f"),
-                F.count_if(F.col("type") == "folder").alias("d"),
-            ).collect()[0]
-            self.ws.put_value("discover/seen", f"{seen.f} {seen.d}")
+            self.ws.put_value("discover/seen", f"{files_seen(w)} {w.folders.count()}")
         self.current["staged_folders"] = sf.unionByName(new_folders)
         self.current["staged_files"] = st.unionByName(new_files)
         self.done("discover")
