@@ -46,3 +46,19 @@ def test_invariants_after_a_run(runs):
     assert joined.filter(F.col("folder_account").isNull()).count() == 0
     assert joined.filter(~F.col("account_id").eqNullSafe(F.col("folder_account"))).count() == 0
     assert d.groupBy("id").count().filter("count > 1").count() == 0
+
+
+def test_filled_values_are_never_overwritten(spark, data_root, runs):
+    first, _ = runs
+    loc = f"{data_root}/sf0.001"
+    before = spark.read.parquet(f"{loc}/catalog_documents.parquet")
+    after = first.tables["catalog_documents"]
+    cols = ("folder_id", "match_group_id", "enqueued_at", "priority")
+    j = before.select("id", *[F.col(c).alias(f"_{c}") for c in cols]).join(after, "id")
+    assert j.count() == before.count()
+    for c in cols:
+        assert j.filter(F.col(f"_{c}").isNotNull() & ~F.col(f"_{c}").eqNullSafe(F.col(c))).count() == 0, c
+    fb = spark.read.parquet(f"{loc}/catalog_folders.parquet").select(
+        "id", F.col("parent_id").alias("_p"))
+    fj = fb.join(first.tables["catalog_folders"], "id")
+    assert fj.filter(F.col("_p").isNotNull() & ~F.col("_p").eqNullSafe(F.col("parent_id"))).count() == 0
