@@ -160,20 +160,24 @@ def objects_to_write(plan: DataFrame) -> DataFrame:
 
 def apply_copy_outcomes(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Next staged_files: ok rows marked processed with the detected MIME, not-found
-    rows deleted, every other row unchanged."""
+    rows deleted, every other row unchanged.
+
+    Only pending rows can change, so only they meet the outcomes; the
+    processed rows, nearly all of a mature queue, pass through without a shuffle.
+    """
     o = outcomes.select(
         "document_id", F.col("outcome").alias("_outcome"), F.col("mime").alias("_mime")
     )
-    j = staged.join(o, "document_id", "left")
-    pending = ~F.col("processed")
-    hit = pending & (F.col("_outcome") == "ok")
-    gone = pending & F.coalesce(F.col("_outcome") == "not_found", F.lit(False))
-    return j.filter(~gone).select(
+    pending = F.coalesce(~F.col("processed"), F.lit(False))
+    j = staged.filter(pending).join(o, "document_id", "left")
+    hit = F.coalesce(F.col("_outcome") == "ok", F.lit(False))
+    gone = F.coalesce(F.col("_outcome") == "not_found", F.lit(False))
+    changed = j.filter(~gone).select(
         "document_id", "filename", "folder_path", "size_bytes",
         F.when(hit, F.col("_mime")).otherwise(F.col("content_type")).alias("content_type"),
-        "modified_at", "exported_at",
-        (F.col("processed") | F.coalesce(hit, F.lit(False))).alias("processed"),
+        "modified_at", "exported_at", hit.alias("processed"),
     )
+    return changed.unionByName(staged.filter(~pending).select(*FILE_COLUMNS))
 
 
 def fetch_outcomes(staged: DataFrame, blobs: DataFrame) -> DataFrame:
@@ -244,23 +248,29 @@ def backlog_by_depth(staged_folders: DataFrame) -> DataFrame:
 
 def mark_folders_created(staged_folders: DataFrame,
                          failed: DataFrame | list[str] | None = None) -> DataFrame:
-    """Pending folders become processed unless they failed in this run."""
+    """Pending folders become processed unless they failed in this run.
+
+    Only rows not yet processed meet the failures; the rest pass through.
+    """
     if isinstance(failed, list):
         failed = staged_folders.sparkSession.createDataFrame(
             [(x,) for x in failed], "folder_id string"
         )
+    done = F.coalesce(F.col("processed"), F.lit(False))
+    todo = staged_folders.filter(~done)
     if failed is None:
         flag = F.lit(True)
-        j = staged_folders
+        j = todo
     else:
-        j = staged_folders.join(
+        j = todo.join(
             failed.select("folder_id").distinct().withColumn("_failed", F.lit(True)),
             "folder_id", "left",
         )
         flag = F.col("_failed").isNull()
-    return j.select(
+    marked = j.select(
         "folder_id", "folder_path", "exported_at", (F.col("processed") | flag).alias("processed")
     )
+    return marked.unionByName(staged_folders.filter(done).select(*FOLDER_COLUMNS))
 
 
 def pending_counts(staged_files: DataFrame, staged_folders: DataFrame) -> DataFrame:
