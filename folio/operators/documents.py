@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from folio.functions.ids import document_id_for
 from folio.functions.paths import source_url
 from folio.operators.matching import accounts_for_files
+from folio.operators.tree import checkpointed
 from folio.schemas import CATALOG_DOCUMENTS
 
 DOC_COLUMNS = [f.name for f in CATALOG_DOCUMENTS.fields]
@@ -57,8 +58,13 @@ def stable_ids(staged_files: DataFrame, accounts: DataFrame) -> DataFrame:
 
 def new_documents(staged_files: DataFrame, accounts: DataFrame, documents: DataFrame,
                   link_prefix: str, source_label: str = "GCS") -> DataFrame:
-    """Rows to add: processed, unregistered files, once per matching account."""
-    todo = unregistered_files(staged_files.filter(F.col("processed")), documents)
+    """Rows to add: processed, unregistered files, once per matching account.
+
+    The unregistered files are materialized once: the prefix match reads them
+    twice (distinct paths, then the rows), and the anti join against every
+    catalog id should run only once.
+    """
+    todo = checkpointed(unregistered_files(staged_files.filter(F.col("processed")), documents))
     p = project_documents(todo, accounts, link_prefix, source_label)
     null_s, null_ts = F.lit(None).cast("string"), F.lit(None).cast("timestamp")
     return p.select(
