@@ -62,3 +62,17 @@ def test_filled_values_are_never_overwritten(spark, data_root, runs):
         "id", F.col("parent_id").alias("_p"))
     fj = fb.join(first.tables["catalog_folders"], "id")
     assert fj.filter(F.col("_p").isNotNull() & ~F.col("_p").eqNullSafe(F.col("parent_id"))).count() == 0
+
+
+def test_restart_after_a_stop_ends_with_the_same_tables(spark, data_root, runs):
+    from folio.plans.sync import SyncStopped
+
+    first, _ = runs
+    loc = f"{data_root}/sf0.001"
+    cfg = SyncConfig(root_id="880000000000", run_ts=RUN_TS)
+    with pytest.raises(SyncStopped):
+        run_sync(spark, loc, cfg, run_id="stopped-run", stop_after="backfill_folders/catalog_folders")
+    resumed = run_sync(spark, loc, cfg, run_id="stopped-run")
+    for t in ("staged_files", "staged_folders", "catalog_folders", "catalog_documents"):
+        a, b = first.tables[t], resumed.tables[t]
+        assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0, t
