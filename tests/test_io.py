@@ -104,3 +104,22 @@ def test_listing_scan_sets_malformed_rows_aside(spark, tmp_dir):
     assert bad.count() == 3
     assert reasons["4"] == "name: missing"
     assert reasons["5"] == "size: not a bigint"
+
+
+def test_copy_plan_refuses_keys_that_leave_the_destination(spark):
+    from folio.operators.staging import copy_plan
+    from folio.schemas import TABLES
+
+    # Made-up staged names that try to climb out of the destination folder.
+    staged = spark.createDataFrame([
+        ("ok", "a.pdf", "Clients/A", None, None, None, None, False),
+        ("up", "..", "Clients/A", None, None, None, None, False),
+        ("mid", "x.pdf", "Clients/../../etc", None, None, None, None, False),
+        ("dots", "..a.pdf", "Clients/A", None, None, None, None, False),
+    ], TABLES["staged_files"])
+    blobs = spark.createDataFrame([(i, 200, bytearray(b"%PDF-1.4")) for i in ("ok", "up", "mid", "dots")],
+                                  TABLES["source_blobs"])
+    got = {r.document_id: (r.outcome, r.error) for r in copy_plan(staged, blobs).collect()}
+    assert got["ok"] == ("ok", None) and got["dots"] == ("ok", None)
+    assert got["up"] == ("error", "object key leaves the destination")
+    assert got["mid"] == ("error", "object key leaves the destination")
