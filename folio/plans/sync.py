@@ -28,7 +28,7 @@ from folio.operators import documents as docs
 from folio.operators import hierarchy as hier
 from folio.operators import staging
 from folio.operators.state import upsert_state
-from folio.operators.tree import walk
+from folio.operators.tree import Walk, walk
 from folio.plans.workspace import Workspace
 from folio.schemas import (
     CATALOG_DOCUMENTS, CATALOG_FOLDERS, COPY_OUTCOMES, CREATABLE, STAGED_FILES, STAGED_FOLDERS,
@@ -72,7 +72,7 @@ def resolve_root(state: DataFrame, cfg: SyncConfig) -> str:
     return row[0].value
 
 
-def files_seen(w) -> int:
+def files_seen(w: Walk) -> int:
     """Files the walk reached, counted per parent folder first (a map-side aggregate),
     so counting needs no second join of every file with its folder."""
     direct = w.nodes.filter(F.col("type") == "file").groupBy("parent_id").agg(
