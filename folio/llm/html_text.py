@@ -20,6 +20,8 @@ BLOCKS = frozenset(
     "form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav ol p pre section summary table tbody tfoot "
     "thead tr ul caption option optgroup".split()
 )
+# What a page head can hold; anything else ends it.
+IN_HEAD = frozenset("base link meta title style script template noscript".split())
 # Blocks with an empty line before and after.
 SPACED = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure hr fieldset".split())
 # An opening tag closes these open elements, unless one of the second set is open further in.
@@ -137,6 +139,8 @@ class Page:
         self.tables = 0
 
     def start(self, tag: str, attributes: str) -> None:
+        if self.open[-1].tag == "head" and tag not in IN_HEAD:
+            self.close()
         if tag in _P_ENDS:
             self.close_implied(*_P)
         if tag in _IMPLIED:
@@ -259,6 +263,8 @@ class Page:
         return "- "
 
     def text(self, text: str) -> None:
+        if self.open[-1].tag == "head" and not text.isspace():
+            self.close()
         top = self.open[-1]
         if top.hidden or not text:
             return
