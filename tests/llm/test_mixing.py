@@ -50,7 +50,7 @@ def test_leaves_get_their_share(spark):
         assert got.keys() <= want.keys()
         assert all(want[s] - 1e-6 <= got[s] <= want[s] + 17 + 1 for s in want), (share, got, want)
         times = Counter((r.doc_id, r.text) for r in rows)
-        times.pop((1, "w"))  # two rows
+        times.pop((1, "w"), None)  # two rows of the table
         assert max(times.values()) <= epochs
         by_epoch = {s: {r.epoch for r in rows if r.source == s} for s in want}
         assert all(e == set(range(1, len(e) + 1)) for e in by_epoch.values())
