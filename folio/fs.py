@@ -16,22 +16,26 @@ def exists(spark: SparkSession, p: str) -> bool:
     return bool(fs.exists(jp))
 
 
-def read_text(spark: SparkSession, p: str) -> str:
+def is_folder(spark: SparkSession, p: str) -> bool:
     fs, jp = _fs(spark, p)
-    stream = fs.open(jp)
-    try:
-        return spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
-    finally:
-        stream.close()
+    return bool(fs.exists(jp) and fs.getFileStatus(jp).isDirectory())
 
 
-def write_text(spark: SparkSession, p: str, text: str, overwrite: bool = False) -> None:
+def create_empty(spark: SparkSession, p: str) -> None:
+    """Create an empty file; its folder is made if needed."""
     fs, jp = _fs(spark, p)
-    out = fs.create(jp, overwrite)
-    try:
-        out.write(bytearray(text.encode("utf-8")))
-    finally:
-        out.close()
+    fs.create(jp, True).close()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Move a file or folder to a path that must not exist yet."""
+    fs, jp = _fs(spark, source)
+    _, to = _fs(spark, target)
+    if fs.exists(to):
+        raise FileExistsError(target)
+    fs.mkdirs(to.getParent())
+    if not fs.rename(jp, to):
+        raise OSError(f"{source} could not be moved to {target}")
 
 
 def list_names(spark: SparkSession, p: str) -> list[str]:

@@ -19,19 +19,17 @@ from pyspark.sql import functions as F
 
 from folio.config import SyncConfig
 from folio.operators.tree import Walk, walk
-from folio.plans.sync import resolve_root
 from folio.plans.workspace import Workspace
 from folio.sources.tables import read_table
 
 RUN_TS = dt.datetime(2024, 6, 1, tzinfo=dt.timezone.utc)
+# The walked folder; the listing has no row for it.
+ROOT_ID = "880000000000"
 RUN_TS_SQL = "TIMESTAMPTZ '2024-06-01 00:00:00+00:00'"
 
 
-def config(spark: SparkSession, tables_dir: str, **kw) -> SyncConfig:
-    cfg = SyncConfig(run_ts=RUN_TS, **kw)
-    if cfg.root_id is None:
-        cfg = cfg.with_(root_id=resolve_root(read_table(spark, tables_dir, "sync_state"), cfg))
-    return cfg
+def config(**kw) -> SyncConfig:
+    return SyncConfig(**{"run_ts": RUN_TS, "root_id": ROOT_ID} | kw)
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -39,7 +37,7 @@ def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 
 def walked(spark: SparkSession, tables_dir: str, cfg: SyncConfig | None = None) -> Walk:
-    cfg = cfg or config(spark, tables_dir)
+    cfg = cfg or config()
     return walk(table(spark, tables_dir, "source_nodes"), cfg.root_id, cfg.prefix)
 
 

@@ -78,7 +78,7 @@ SELECT * FROM staged_files UNION ALL """ + _NEW_FILES_SQL
 
 def stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Reached files not yet staged, as pending rows stamped with the run time (inserted rows)."""
-    cfg = config(spark, tables_dir)
+    cfg = config()
     staged = table(spark, tables_dir, "staged_files")
     new = staging.stage_new_files(staged, walked(spark, tables_dir, cfg), cfg.ts)
     ws = scratch(spark, "stage_files")
@@ -88,7 +88,7 @@ def stage_files(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def stage_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = config(spark, tables_dir)
+    cfg = config()
     staged = table(spark, tables_dir, "staged_folders")
     new = staging.stage_new_folders(staged, walked(spark, tables_dir, cfg), cfg.ts)
     ws = scratch(spark, "stage_folders")
@@ -103,7 +103,7 @@ def discover_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     Writes the new staged_folders and staged_files and the seen counts;
     returns the new staged_files.
     """
-    cfg = config(spark, tables_dir)
+    cfg = config()
     w = walked(spark, tables_dir, cfg)
     ws = scratch(spark, "discover_listing")
     folders = table(spark, tables_dir, "staged_folders")

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from folio.config import iso_text
 from folio.functions.paths import folder_key, path_depth
 from folio.jobs.common import (
-    FIRST_SQL, basename_sql, busiest_account, folder_id_sql, parent_sql, relpath_sql, scratch,
+    FIRST_SQL, RUN_TS, basename_sql, busiest_account, folder_id_sql, parent_sql, relpath_sql, scratch,
     table,
 )
 from folio.operators import documents as docs
@@ -78,10 +79,10 @@ todo AS (
     WHERE c.deleted_at IS NULL AND c.account_id = m.account_id AND c.path = m.path)
 ),
 inserted AS (
-  SELECT {folder_id_sql('t.account_id', 't.path', 'coalesce(g.n, 0)')} AS id, t.account_id,
+  SELECT {folder_id_sql('t.account_id', 't.path', f"'{iso_text(RUN_TS)}/' || coalesce(g.last, '')")} AS id, t.account_id,
          {basename_sql('t.path')} AS name, t.path, CAST(NULL AS VARCHAR) AS parent_id,
          CAST(NULL AS TIMESTAMPTZ) AS deleted_at
-  FROM todo t LEFT JOIN (SELECT account_id, path, count(*) AS n FROM catalog_folders
+  FROM todo t LEFT JOIN (SELECT account_id, path, max(id) AS last FROM catalog_folders
                          GROUP BY ALL) g USING (account_id, path)
 )"""
 
@@ -92,7 +93,7 @@ def insert_catalog_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Catalog folders to add (all accounts); appended to catalog_folders, the new rows returned."""
     cf = table(spark, tables_dir, "catalog_folders")
     new = hier.insert_catalog_folders(table(spark, tables_dir, "staged_folders"),
-                                      table(spark, tables_dir, "accounts"), cf)
+                                      table(spark, tables_dir, "accounts"), cf, run_ts=RUN_TS)
     ws = scratch(spark, "insert_catalog_folders")
     new = ws.write(new, "inserted")
     ws.write(cf.unionByName(new), "catalog_folders")
@@ -122,7 +123,8 @@ BACKFILL_FOLDERS_SQL = (
 
 
 def link_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, report = hier.link_parents(table(spark, tables_dir, "catalog_folders"), keep_flags=True)
+    out, report = hier.link_parents(table(spark, tables_dir, "catalog_folders"), keep_flags=True,
+                                      run_ts=RUN_TS)
     ws = scratch(spark, "link_parents")
     flagged = ws.write(out, "catalog_folders")
     ws.write(flagged.agg(F.count_if("_wired").alias("links_wired")), "report")
@@ -133,7 +135,8 @@ def backfill_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Build every account's folder forest from all staged folders, then link parents."""
     out, _, _ = hier.backfill_folders(table(spark, tables_dir, "staged_folders"),
                                       table(spark, tables_dir, "accounts"),
-                                      table(spark, tables_dir, "catalog_folders"), keep_flags=True)
+                                      table(spark, tables_dir, "catalog_folders"), keep_flags=True,
+                                      run_ts=RUN_TS)
     ws = scratch(spark, "backfill_folders")
     flagged = ws.write(out, "catalog_folders")
     ws.write(flagged.agg(F.count_if("_wired").alias("links_wired")), "report")
@@ -276,9 +279,11 @@ def account_backfill(spark: SparkSession, tables_dir: str, account_id: str | Non
     sf, st = table(spark, tables_dir, "staged_folders"), table(spark, tables_dir, "staged_files")
     acc = table(spark, tables_dir, "accounts")
     cf, d = table(spark, tables_dir, "catalog_folders"), table(spark, tables_dir, "catalog_documents")
-    a = account_id or busiest_account(cf)
+    a = busiest_account(cf) if account_id is None else account_id
+    if a is None:  # an empty catalog has no account to work on
+        return d.select("id", "document_id", "account_id", "folder_id").limit(0)
     ws = scratch(spark, "account_backfill")
-    folders, _, _ = hier.backfill_folders(sf, acc, cf, a)
+    folders, _, _ = hier.backfill_folders(sf, acc, cf, a, run_ts=RUN_TS)
     folders = ws.write(folders, "catalog_folders")
     placed, _ = hier.backfill_documents(d, st, folders, a)
     placed = ws.write(placed, "catalog_documents")
@@ -296,7 +301,7 @@ def rollback_folders(spark: SparkSession, tables_dir: str, account_id: str | Non
                      ) -> DataFrame:
     """Hard-delete every catalog folder of one account (default: the one with the most folders)."""
     cf = table(spark, tables_dir, "catalog_folders")
-    a = account_id or busiest_account(cf)
+    a = busiest_account(cf) if account_id is None else account_id
     return scratch(spark, "rollback_folders").write(hier.rollback_folders(cf, a), "catalog_folders")
 
 
@@ -313,7 +318,7 @@ def rollback_assignments(spark: SparkSession, tables_dir: str, account_id: str |
                          ) -> DataFrame:
     """Clear the folder placement of one account's documents (default: the one with the most)."""
     d = table(spark, tables_dir, "catalog_documents")
-    a = account_id or busiest_account(d)
+    a = busiest_account(d) if account_id is None else account_id
     return scratch(spark, "rollback_assignments").write(docs.rollback_assignments(d, a),
                                                         "catalog_documents")
 
@@ -332,7 +337,7 @@ def rollback_account(spark: SparkSession, tables_dir: str, account_id: str | Non
     """Undo one account's hierarchy (default: the account with the most catalog folders):
     delete its folders and clear its documents' folder links."""
     cf, d = table(spark, tables_dir, "catalog_folders"), table(spark, tables_dir, "catalog_documents")
-    a = account_id or busiest_account(cf)
+    a = busiest_account(cf) if account_id is None else account_id
     ws = scratch(spark, "rollback_account")
     ws.write(hier.rollback_folders(cf, a), "catalog_folders")
     return ws.write(docs.rollback_assignments(d, a), "catalog_documents")

@@ -60,7 +60,7 @@ FROM staged_files s JOIN accounts a ON {_FILE_MATCH} WHERE s.processed
 
 
 def project_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = config(spark, tables_dir)
+    cfg = config()
     return docs.project_documents(table(spark, tables_dir, "staged_files"),
                                   table(spark, tables_dir, "accounts"),
                                   cfg.link_prefix, cfg.source_label)
@@ -95,7 +95,7 @@ def register_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     Appends them to catalog_documents; returns only the new rows.
     """
-    cfg = config(spark, tables_dir)
+    cfg = config()
     d = table(spark, tables_dir, "catalog_documents")
     new = docs.new_documents(table(spark, tables_dir, "staged_files"),
                              table(spark, tables_dir, "accounts"), d,
@@ -112,7 +112,7 @@ SELECT document_id, {LINK_PREFIX_SQL} || document_id AS source_url FROM staged_f
 
 
 def source_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
-    cfg = config(spark, tables_dir)
+    cfg = config()
     return table(spark, tables_dir, "staged_files").select(
         "document_id", source_url(F.col("document_id"), cfg.link_prefix).alias("source_url")
     )

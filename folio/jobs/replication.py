@@ -72,9 +72,10 @@ FROM q
 
 def _replicate(spark: SparkSession, tables_dir: str, job: str):
     staged = table(spark, tables_dir, "staged_files")
-    plan = staging.copy_plan(staged, table(spark, tables_dir, "source_blobs"))
+    blobs = table(spark, tables_dir, "source_blobs")
     ws = scratch(spark, job)
-    TableStore(ws.child("store")).put_objects(staging.objects_to_write(plan))
+    plan = ws.write(staging.copy_plan(staged, blobs), "copy_plan")
+    TableStore(ws.child("store")).put_objects(staging.objects_to_write(plan, staged, blobs))
     outcomes = ws.write(plan.select(*[f.name for f in COPY_OUTCOMES.fields]), "copy_outcomes")
     return ws, staged, outcomes
 

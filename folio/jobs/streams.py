@@ -4,27 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from folio import fs
 from folio.jobs.common import RUN_TS, config, scratch, table
+from folio.sources.tables import table_path
 from folio.streaming.sync_stream import (
     CopyResultApplier, ListingStager, run_copy_stream, run_listing_stream,
 )
 
 
+def stream_source(spark: SparkSession, tables_dir: str, name: str) -> tuple[str, str | None]:
+    """The folder a table streams from, and a file name pattern if the table is a single file."""
+    path = table_path(tables_dir, name)
+    return (path, None) if fs.is_folder(spark, path) else (tables_dir, f"{name}.parquet")
+
+
 def incremental_sync_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Stage files and folders from the listing read as a stream (all available rows, then
     stop); returns the final staged_files. Every batch is stamped with the job's run time."""
-    cfg = config(spark, tables_dir)
+    cfg = config()
     ws = scratch(spark, "incremental_sync_stream")
     stager = ListingStager(ws.child("state"), table(spark, tables_dir, "staged_files"),
                            table(spark, tables_dir, "staged_folders"), cfg.root_id, cfg.prefix,
                            clock=lambda _b: RUN_TS)
-    return run_listing_stream(spark, tables_dir, stager, ws.path("checkpoint"),
-                              pattern="source_nodes.parquet")
+    source, pattern = stream_source(spark, tables_dir, "source_nodes")
+    return run_listing_stream(spark, source, stager, ws.path("checkpoint"), pattern=pattern)
 
 
 def copy_results_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Apply fetch results read as a stream to the staging table; returns the final staged_files."""
     ws = scratch(spark, "copy_results_stream")
     applier = CopyResultApplier(ws.child("state"), table(spark, tables_dir, "staged_files"))
-    return run_copy_stream(spark, tables_dir, applier, ws.path("checkpoint"),
-                           pattern="source_blobs.parquet")
+    source, pattern = stream_source(spark, tables_dir, "source_blobs")
+    return run_copy_stream(spark, source, applier, ws.path("checkpoint"), pattern=pattern)

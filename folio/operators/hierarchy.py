@@ -14,6 +14,7 @@ unique keys), so a violated invariant can never multiply rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import unicodedata
 
 import pandas as pd
@@ -21,6 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from folio.config import UTC, iso_text
 from folio.functions.ids import folder_id_for
 from folio.functions.paths import base_name, parent_path, relative_path
 from folio.operators.documents import DOC_COLUMNS, flag_counts
@@ -64,21 +66,24 @@ def folder_matches(staged_folders: DataFrame, accounts: DataFrame,
 
 def insert_catalog_folders(staged_folders: DataFrame, accounts: DataFrame,
                            catalog_folders: DataFrame, account_id: str | None = None,
-                           segments: int = 2) -> DataFrame:
-    """New catalog folder rows: one per (account, relative path) no live row holds."""
+                           segments: int = 2, run_ts: dt.datetime | None = None) -> DataFrame:
+    """New catalog folder rows: one per (account, relative path) no live row holds.
+
+    A new id depends on the run's time and on the greatest id that the catalog
+    holds at the key, so neither a soft-deleted nor a purged row's id comes back.
+    """
     keys = ["account_id", "path"]
     m = folder_matches(staged_folders, accounts, account_id).select(
         "account_id", relative_path(F.col("folder_path"), segments).alias("path")
     ).filter(F.col("path") != "").distinct()
-    # One aggregate over the catalog tells whether a live row holds each key and
-    # how many rows it has. Soft-deleted rows count as generations, so a
-    # re-created folder never reuses a deleted row's id.
+    # One aggregate over the catalog tells whether a live row holds each key.
     held = catalog_folders.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_gen"), F.count_if(F.col("deleted_at").isNull()).alias("_live")
+        F.max("id").alias("_last"), F.count_if(F.col("deleted_at").isNull()).alias("_live")
     )
     todo = m.join(held, keys, "left").filter(F.coalesce("_live", F.lit(0)) == 0)
+    generation = F.concat(F.lit(f"{iso_text(run_ts or dt.datetime.now(UTC))}/"), F.coalesce("_last", F.lit("")))
     return todo.select(
-        folder_id_for("account_id", "path", F.coalesce("_gen", F.lit(0))).alias("id"),
+        folder_id_for("account_id", "path", generation).alias("id"),
         "account_id",
         base_name(F.col("path")).alias("name"),
         "path",
@@ -121,8 +126,8 @@ def link_parents(catalog_folders: DataFrame, account_id: str | None = None,
 
 
 def backfill_folders(staged_folders: DataFrame, accounts: DataFrame, catalog_folders: DataFrame,
-                     account_id: str | None = None, segments: int = 2, keep_flags: bool = False
-                     ) -> tuple[DataFrame, DataFrame, DataFrame]:
+                     account_id: str | None = None, segments: int = 2, keep_flags: bool = False,
+                     run_ts: dt.datetime | None = None) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Build the folder forest from all staged folders, then link parents.
 
     The inserted rows are materialized once (they feed both the parent lookup
@@ -135,7 +140,7 @@ def backfill_folders(staged_folders: DataFrame, accounts: DataFrame, catalog_fol
         same = catalog_folders.withColumn("_wired", F.lit(False)) if keep_flags else catalog_folders
         return same, empty, spark.createDataFrame([(0,)], "links_wired long")
     new = checkpointed(
-        insert_catalog_folders(staged_folders, accounts, catalog_folders, account_id, segments)
+        insert_catalog_folders(staged_folders, accounts, catalog_folders, account_id, segments, run_ts)
     )
     grown = catalog_folders.select(*FOLDER_COLUMNS).unionByName(new)
     linked, report = link_parents(grown, account_id, keep_flags)
@@ -264,7 +269,10 @@ def backfill_documents(documents: DataFrame, staged_files: DataFrame, catalog_fo
     return out, a
 
 
-def rollback_folders(catalog_folders: DataFrame, account_id: str) -> DataFrame:
+def rollback_folders(catalog_folders: DataFrame, account_id: str | None) -> DataFrame:
+    """Delete every folder of one account; None is no account, so nothing changes."""
+    if account_id is None:
+        return catalog_folders
     return catalog_folders.filter(~F.col("account_id").eqNullSafe(F.lit(account_id)))
 
 

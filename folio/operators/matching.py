@@ -12,8 +12,8 @@ that could equal a root, and those are equi-joined to the roots:
 
 This is exact: every match is found and no false pair is produced. Paths are
 deduplicated first (map-side), so a folder holding a large share of all
-files costs one row, and the result joins back on the path. The length set is
-bounded by the longest root, and its size is checked before it is used.
+files costs one row, and the result joins back on the path. There are at most as many
+lengths as the longest root has characters.
 """
 
 from __future__ import annotations
@@ -21,9 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-MAX_ROOT_LENGTHS = 65_536
-
-
 def root_lengths(roots: DataFrame, root_col: str = "root_path") -> list[int]:
     """Distinct lengths of the non-NULL roots that do not end in '/'."""
     r = F.col(root_col)
@@ -31,11 +28,8 @@ def root_lengths(roots: DataFrame, root_col: str = "root_path") -> list[int]:
         roots.filter(r.isNotNull() & ~r.endswith("/"))
         .select(F.length(r).alias("n"))
         .distinct()
-        .limit(MAX_ROOT_LENGTHS + 1)
         .collect()
     )
-    if len(rows) > MAX_ROOT_LENGTHS:
-        raise ValueError("too many distinct root lengths for a prefix join")
     return sorted(int(x.n) for x in rows)
 
 

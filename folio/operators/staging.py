@@ -116,16 +116,23 @@ def detect_mime_types(blobs: DataFrame) -> DataFrame:
     )
 
 
+def blob_results(blobs: DataFrame) -> DataFrame:
+    """Each file's fetch status and detected MIME, without its bytes."""
+    return blobs.select(
+        "document_id", "status", F.when(F.col("status") == 200, detect_mime(F.col("content"))).alias("mime")
+    )
+
+
 def copy_plan(staged: DataFrame, blobs: DataFrame) -> DataFrame:
     """One row per pending file: what will be written where, and the outcome.
 
-    Columns: document_id, object_key, outcome, mime, error, exported_at, content.
+    Columns: document_id, object_key, outcome, mime, error, exported_at.
     A key with a '..' segment would escape the destination and is refused.
     """
     pending = staged.filter(~F.col("processed")).select(
         "document_id", object_key("folder_path", "filename").alias("object_key"), "exported_at"
     )
-    joined = pending.join(blobs.select("document_id", "status", "content"), "document_id", "left")
+    joined = pending.join(blob_results(blobs), "document_id", "left")
     escapes = has_parent_segment(F.col("object_key"))
     fetched = outcome_of(F.col("status"))
     outcome = F.when(escapes, F.lit("error")).otherwise(fetched)
@@ -134,27 +141,34 @@ def copy_plan(staged: DataFrame, blobs: DataFrame) -> DataFrame:
         .when(F.col("status").isNull(), F.lit("source has no content for this file"))
         .when(fetched == "error", F.concat(F.lit("source answered status "), F.col("status").cast("string")))
     )
-    ok = outcome == "ok"
     return joined.select(
         "document_id",
         "object_key",
         outcome.alias("outcome"),
-        F.when(ok, detect_mime(F.col("content"))).alias("mime"),
+        F.when(outcome == "ok", F.col("mime")).alias("mime"),
         error.alias("error"),
         "exported_at",
-        F.when(ok, F.col("content")).alias("content"),
     )
 
 
-def objects_to_write(plan: DataFrame) -> DataFrame:
-    """The object each key ends up holding: among ok files sharing a key, the one
-    with the latest exported_at, then the greatest document_id."""
-    ok = plan.filter(F.col("outcome") == "ok")
-    order = F.struct("exported_at", "document_id")
-    return ok.groupBy("object_key").agg(
-        F.max_by(F.struct("mime", "content", "document_id", "exported_at"), order).alias("w")
-    ).select(
-        "object_key", "w.mime", "w.content", "w.document_id", "w.exported_at"
+def objects_to_write(plan: DataFrame, staged: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The objects to write, with their bytes.
+
+    Of all files sharing a key, copied earlier or now, the object holds the one
+    with the latest exported_at, then the greatest document_id. If that one was
+    copied earlier, nothing is written. Winners are found without the bytes,
+    which only they are joined to.
+    """
+    ok = plan.filter(F.col("outcome") == "ok").select("object_key", "exported_at", "document_id", "mime")
+    earlier = staged.filter("processed").select(
+        object_key("folder_path", "filename").alias("object_key"), "exported_at", "document_id",
+        F.lit(None).cast("string").alias("mime"), F.lit(False).alias("now"),
+    ).join(ok.select("object_key").distinct(), "object_key", "left_semi")
+    winners = ok.withColumn("now", F.lit(True)).unionByName(earlier).groupBy("object_key").agg(
+        F.max(F.struct("exported_at", "document_id", "mime", "now")).alias("w")
+    ).filter("w.now").select("object_key", "w.mime", "w.document_id", "w.exported_at")
+    return winners.join(blobs.select("document_id", "content"), "document_id").select(
+        "object_key", "mime", "content", "document_id", "exported_at"
     )
 
 
@@ -182,10 +196,9 @@ def apply_copy_outcomes(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
 
 def fetch_outcomes(staged: DataFrame, blobs: DataFrame) -> DataFrame:
     """Outcome rows (document_id, outcome, mime) judged on the source status alone."""
-    f = fetch_content(staged, blobs)
-    return f.select(
-        "document_id", "outcome",
-        F.when(F.col("outcome") == "ok", detect_mime(F.col("content"))).alias("mime"),
+    pending = staged.filter(~F.col("processed")).select("document_id")
+    return pending.join(blob_results(blobs), "document_id", "left").select(
+        "document_id", outcome_of(F.col("status")).alias("outcome"), "mime"
     )
 
 
@@ -195,8 +208,10 @@ def mark_files_copied(staged: DataFrame, blobs: DataFrame) -> DataFrame:
 
 
 def purge_missing_files(staged: DataFrame, blobs: DataFrame) -> DataFrame:
-    out = fetch_outcomes(staged, blobs).filter(F.col("outcome") == "not_found")
-    return apply_copy_outcomes(staged, out)
+    gone = blobs.filter("status = 404").select(
+        "document_id", F.lit("not_found").alias("outcome"), F.lit(None).cast("string").alias("mime")
+    )
+    return apply_copy_outcomes(staged, gone)
 
 
 # Folder creation bookkeeping

@@ -16,14 +16,16 @@ the run: the affected rows stay pending for the next run.
 
 from __future__ import annotations
 
+import json
 import time
-from dataclasses import dataclass, field
+import uuid
+from dataclasses import dataclass, field, fields
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio import fs
-from folio.config import ROOT_KEY, SyncConfig
+from folio.config import ROOT_KEY, SyncConfig, iso_text, utc
 from folio.operators import documents as docs
 from folio.operators import hierarchy as hier
 from folio.operators import staging
@@ -177,10 +179,10 @@ class _Run:
 
     def replicate_files(self, blobs: DataFrame) -> None:
         st = self.table("staged_files")
-        plan = staging.copy_plan(st, blobs)
 
         def outcomes() -> DataFrame:
-            written = self.store.put_objects(staging.objects_to_write(plan))
+            plan = self.ws.step("replicate_files/plan", lambda: staging.copy_plan(st, blobs))
+            written = self.store.put_objects(staging.objects_to_write(plan, st, blobs))
             failed = written.filter(F.col("error").isNotNull()).select(
                 "object_key", F.col("error").alias("_werr")
             )
@@ -217,7 +219,7 @@ class _Run:
 
         def build() -> DataFrame:
             linked, _, _ = hier.backfill_folders(sf, acc, cf, c.account_scope, c.strip_segments,
-                                                 keep_flags=True)
+                                                 keep_flags=True, run_ts=c.ts)
             return linked
 
         flagged = self.commit("backfill_folders/catalog_folders", build)
@@ -315,6 +317,18 @@ class _Run:
         return out
 
 
+def recorded_config(ws: Workspace, cfg: SyncConfig) -> SyncConfig:
+    """The parameters a run began with; `cfg` is recorded if it begins now."""
+    known = {}
+    for f in fields(SyncConfig):
+        value = getattr(cfg, f.name)
+        name = f"config/{f.name}"
+        ws.put_value(name, iso_text(value) if f.name == "run_ts" else json.dumps(value))
+        text = ws.get_value(name)
+        known[f.name] = utc(text) if f.name == "run_ts" else json.loads(text)
+    return SyncConfig(**known)
+
+
 def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str | None = None,
              skip_discovery: bool = False, stop_after: str | None = None, store=None,
              workspace: Workspace | None = None, given: dict[str, DataFrame] | None = None
@@ -323,12 +337,14 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
 
     The run's outputs live in a workspace under the session's checkpoint
     folder (or `workspace`); `run_id` names it, and passing the id of an
-    interrupted run resumes it. `store` receives the copied objects and
+    interrupted run resumes it, with the run time and the other parameters that it
+    began with, whatever `cfg` says then. `store` receives the copied objects and
     folder objects (default: Parquet tables in the workspace). `given` maps
     table names to frames that replace the tables read from `location`
     (for example the final tables of a previous run).
     """
     ws = workspace or Workspace.for_run(spark, "sync", run_id)
+    cfg = recorded_config(ws, cfg)
     r = _Run(spark, location, cfg, ws, store, stop_after, given)
     r.load_inputs(["staged_files", "staged_folders", "sync_state", "accounts",
                    "catalog_documents", "catalog_folders"])
@@ -342,7 +358,7 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
     r.enrich()
     r.record_state()
     tables = {k: r.current[k] for k in (
-        "staged_files", "staged_folders", "sync_state", "catalog_documents", "catalog_folders")}
+        "staged_files", "staged_folders", "sync_state", "accounts", "catalog_documents", "catalog_folders")}
     outputs = {
         "copy_outcomes": r.out["replicate_files/outcomes"],
         "folder_outcomes": r.out["replicate_folders/outcomes"],
@@ -354,12 +370,18 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
 
 
 def publish(result: SyncResult, location: str) -> None:
-    """Write the run's final staging, state and catalog tables as a table set at `location`.
+    """Write the run's final staging, state, account and catalog tables as a table set at `location`.
 
-    The location must not hold these tables yet; nothing is overwritten.
+    The next run starts from that set, with a new listing and new fetches. The location must not
+    exist yet. The set is written beside it and moved there at the end, so it is complete or absent.
     """
+    spark = result.workspace.spark
+    if fs.exists(spark, location):
+        raise FileExistsError(location)
+    made = f"{location.rstrip('/')}-{uuid.uuid4().hex}.partial"
     for name, df in result.tables.items():
-        df.write.mode("errorifexists").parquet(table_path(location, name))
+        df.write.mode("errorifexists").parquet(table_path(made, name))
+    fs.rename(spark, made, location)
 
 
 __all__ = ["METRICS", "STEPS", "SyncConfig", "SyncResult", "SyncStopped", "publish", "run_sync"]

@@ -2,8 +2,8 @@
 
 Parquet has no row-level update, so every step writes the next version of its
 table to a new folder and later steps read that folder back. A write goes to
-a fresh attempt folder; the step is committed by creating a small marker that
-names the attempt. Nothing is ever deleted or overwritten: a step interrupted
+a fresh attempt folder; the step is committed by creating an empty marker file
+whose name holds the attempt's, so a marker is there in full or not at all. Nothing is ever deleted or overwritten: a step interrupted
 before its marker leaves an unreferenced attempt, and a restart with the same
 run id writes a new one. Reading committed outputs back also cuts the plan
 lineage, so a lost executor only recomputes the current step.
@@ -11,6 +11,7 @@ lineage, so a lost executor only recomputes the current step.
 
 from __future__ import annotations
 
+import base64
 import uuid
 from collections.abc import Callable
 
@@ -20,7 +21,8 @@ from pyspark.sql import types as T
 from folio import fs
 from folio.session import checkpoint_dir
 
-_MARKER = "_COMMITTED"
+_MARKER = "_COMMITTED-"
+_VALUE = "_VALUE-"
 
 
 class Workspace:
@@ -48,10 +50,13 @@ class Workspace:
 
     def committed(self, name: str) -> str | None:
         """Folder of the committed attempt of `name`, or None."""
-        marker = self.path(name, _MARKER)
-        if not self.exists(marker):
-            return None
-        return self.path(name, fs.read_text(self.spark, marker).strip())
+        attempt = self._marked(name, _MARKER)
+        return None if attempt is None else self.path(name, attempt)
+
+    def _marked(self, name: str, kind: str) -> str | None:
+        """What the markers of one kind say; the first by name if two writers made one each."""
+        names = fs.list_names(self.spark, self.path(name))
+        return next((n.removeprefix(kind) for n in names if n.startswith(kind)), None)
 
     def read(self, name: str, schema: T.StructType | None = None) -> DataFrame:
         where = self.committed(name)
@@ -62,33 +67,26 @@ class Workspace:
             reader = reader.schema(schema)
         return reader.parquet(where)
 
-    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> DataFrame:
+    def write(self, df: DataFrame, name: str) -> DataFrame:
         """Write `df` as the committed output `name` and return it read back."""
         attempt = f"attempt-{uuid.uuid4().hex}"
-        writer = df.write.mode("errorifexists")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name, attempt))
-        try:
-            fs.write_text(self.spark, self.path(name, _MARKER), attempt)
-        except Exception:
-            # Another attempt committed first; its output is equivalent.
-            pass
+        df.write.mode("errorifexists").parquet(self.path(name, attempt))
+        fs.create_empty(self.spark, self.path(name, _MARKER + attempt))
         return self.read(name, df.schema)
 
-    def step(self, name: str, build: Callable[[], DataFrame],
-             partition_by: list[str] | None = None) -> DataFrame:
+    def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The committed output `name`, computing and writing it only if absent."""
         if self.committed(name) is not None:
             return self.read(name)
-        return self.write(build(), name, partition_by)
+        return self.write(build(), name)
 
     def put_value(self, name: str, text: str) -> None:
-        """Record a small text value (a count, a flag) once."""
-        p = self.path(name)
-        if not self.exists(p):
-            fs.write_text(self.spark, p, text)
+        """Record a small text value (a count, a time) once, in the name of an empty file."""
+        if self.get_value(name) is None:
+            fs.create_empty(
+                self.spark, self.path(name, _VALUE + base64.urlsafe_b64encode(text.encode()).decode())
+            )
 
     def get_value(self, name: str) -> str | None:
-        p = self.path(name)
-        return fs.read_text(self.spark, p) if self.exists(p) else None
+        value = self._marked(name, _VALUE)
+        return None if value is None else base64.urlsafe_b64decode(value).decode()

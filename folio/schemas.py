@@ -58,6 +58,10 @@ OBJECTS = _schema(
 )
 FOLDER_OBJECTS = _schema(("folder_key", S), ("depth", I))
 
+FETCH_ATTEMPTS = _schema(
+    ("document_id", S), ("run_at", TS), ("status", I), ("bytes_received", L),
+)
+
 TABLES: dict[str, T.StructType] = {
     "source_nodes": SOURCE_NODES,
     "source_blobs": SOURCE_BLOBS,
@@ -65,6 +69,7 @@ TABLES: dict[str, T.StructType] = {
     "staged_folders": STAGED_FOLDERS,
     "sync_state": SYNC_STATE,
     "accounts": ACCOUNTS,
+    "fetch_attempts": FETCH_ATTEMPTS,
     "catalog_folders": CATALOG_FOLDERS,
     "catalog_documents": CATALOG_DOCUMENTS,
 }
@@ -77,6 +82,7 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "staged_folders": ("folder_id", "folder_path", "exported_at", "processed"),
     "sync_state": ("key", "value", "updated_at"),
     "accounts": ("id",),
+    "fetch_attempts": ("document_id", "run_at"),
     "catalog_folders": ("id", "account_id", "name", "path"),
     "catalog_documents": ("id",),
 }

@@ -8,6 +8,10 @@ tables must exist.
 
 from __future__ import annotations
 
+from functools import reduce
+
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -114,16 +118,32 @@ def conform(df: DataFrame, schema: T.StructType, required: tuple[str, ...]
     return valid, quarantine
 
 
+def _parquet_listing(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    schema, required = TABLES["source_nodes"], REQUIRED["source_nodes"]
+    try:  # the columns of all files together
+        return conform(spark.read.option("mergeSchema", "true").parquet(path), schema, required)
+    except (PySparkException, Py4JJavaError) as e:
+        if "CANNOT_MERGE" not in str(e):
+            raise
+    # Some files differ in a column's type: read those of each layout by themselves.
+    layouts: dict[str, list[str]] = {}
+    for file in spark.read.parquet(path).inputFiles():
+        layouts.setdefault(spark.read.parquet(file).schema.json(), []).append(file)
+    parts = [conform(spark.read.parquet(*files), schema, required) for files in layouts.values()]
+    return tuple(reduce(DataFrame.unionByName, side) for side in zip(*parts))
+
+
 def listing_scan(spark: SparkSession, path: str, fmt: str = "parquet"
                  ) -> tuple[DataFrame, DataFrame]:
     """Read a listing capture with the declared schema, no inference.
 
-    Parquet input is read as stored and conformed; JSON and CSV are read
+    Parquet files are conformed by the types each one is stored with, so a file that lacks a
+    column or holds another type changes no other file's rows. JSON and CSV are read
     permissively with the malformed text kept aside. Returns (rows, quarantine).
     """
     schema = TABLES["source_nodes"]
     if fmt == "parquet":
-        raw = spark.read.parquet(path)
+        return _parquet_listing(spark, path)
     else:
         text_schema = T.StructType(
             [T.StructField(f.name, T.StringType(), True) for f in schema.fields]

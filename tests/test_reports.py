@@ -11,6 +11,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from folio.jobs.common import RUN_TS
 from folio.jobs import discovery, enrichment, hierarchy, replication
 from folio.jobs.common import FIRST_SQL
 from folio.operators import hierarchy as hier
@@ -126,7 +127,8 @@ def test_account_backfill_equals_the_whole_backfill_restricted_to_the_account(
         "staged_folders", "staged_files", "accounts", "catalog_folders", "catalog_documents")}
     got = hierarchy.account_backfill(spark, loc)
     a = got.first().account_id
-    folders, _, _ = hier.backfill_folders(t["staged_folders"], t["accounts"], t["catalog_folders"])
+    folders, _, _ = hier.backfill_folders(t["staged_folders"], t["accounts"], t["catalog_folders"],
+                                          run_ts=RUN_TS)
     placed, _ = hier.backfill_documents(t["catalog_documents"], t["staged_files"], folders)
     want = placed.filter(F.col("account_id") == a).select("id", "document_id", "account_id",
                                                            "folder_id")
