@@ -8,8 +8,10 @@ from folio.llm.pii import permute_number, permute_text, pseudonymise
 # Numbers and addresses made up for the test.
 ROWS = [
     "Call +1 (017) 555-7713 or jo.34@mail7.example.com now", "card 4539578763621486, 4539 5787 6362 1486!", "not a card 4539578763621487",
-    "DE89370400440532013000 and DE89 3704 0044 0532 0130 00", "ssn 123-45-6789 not 666-45-6789", "ip 64.147.79.24 not 300.1.1.1, v4.0.1",
+    "DE89370400440532013000 1234 and DE89 3704 0044 0532 0130 00", "ssn 123-45-6789 not 666-45-6789", "ip 64.147.79.24 not 300.1.1.1, v4.0.1",
     "born 1985-05-06, 06.05.1985, 12/25/1999, not 1985-02-30", "nothing here", "", None, "again +1 (017) 555-7713", "x" * 100_000 + " 1@a.de",
+    "+1 (826) 555-4081 190.137.223.204 a", "+1 (706) 555-3138 4539578763621486 b", "+49 30 1234567 190.137.223.204 1985-05-06 c",
+    "+49 30 1234567 1985-05-06 4539578763621486 (017) 555-7713 017-555-7713",
 ]
 
 
@@ -22,12 +24,12 @@ def test_values_change_within_their_formats(spark):
     rows = [(i, t, "x") for i, t in enumerate(ROWS)]
     docs = spark.createDataFrame([*rows, rows[0]], "doc_id long, text string, n_replaced string")
     got = {r.doc_id: r for r in pseudonymise(docs, "secret").collect()}
-    assert [got[i].n_replaced for i in range(len(ROWS))] == [2, 2, 0, 2, 1, 1, 3, 0, 0, 0, 1, 1]
+    assert [got[i].n_replaced for i in range(len(ROWS))] == [2, 2, 0, 2, 1, 1, 3, 0, 0, 0, 1, 1, 2, 2, 3, 5]
     for i, text in enumerate(ROWS):
         made = got[i].text
         if got[i].n_replaced == 0:
             assert made == text
-        elif i != 5:  # the parts of an address differ in length
+        elif i not in (5, 12, 14):  # the parts of an address differ in length
             assert re.sub("[a-z]", "a", re.sub(r"\d", "9", made)) == re.sub("[a-z]", "a", re.sub(r"\d", "9", text))
     phone = re.search(r"\+1 \(\d+\) [\d-]+", got[0].text)[0]
     assert phone in got[10].text and "555-7713" not in phone
