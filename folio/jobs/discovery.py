@@ -244,3 +244,32 @@ def mime_claim_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.mime_claim_mismatch(
         table(spark, tables_dir, "staged_files"), table(spark, tables_dir, "source_nodes")
     )
+
+
+REFRESH_CHANGED_FILES_SQL = "WITH RECURSIVE " + WALK_SQL.replace("ORDER BY listed_at", "ORDER BY listed_at DESC") + f""",
+now AS (
+  SELECT id, name, path, size, content_type, {parse_sql('modified_at')} AS modified_at FROM items WHERE type = 'file'
+),
+both_rows AS (
+  SELECT s.*, n.name, n.path, n.size, n.content_type AS listed_type, n.modified_at AS listed_modified,
+         coalesce(n.name <> s.filename OR n.path <> s.folder_path, false)
+         OR coalesce(n.size <> s.size_bytes, false) OR coalesce(n.modified_at > s.exported_at, false) AS changed
+  FROM staged_files s LEFT JOIN now n ON n.id = s.document_id
+)
+SELECT document_id, CASE WHEN changed THEN name ELSE filename END AS filename,
+       CASE WHEN changed THEN path ELSE folder_path END AS folder_path,
+       CASE WHEN changed THEN size ELSE size_bytes END AS size_bytes,
+       CASE WHEN changed THEN listed_type ELSE content_type END AS content_type,
+       CASE WHEN changed THEN listed_modified ELSE modified_at END AS modified_at,
+       CASE WHEN changed THEN {RUN_TS_SQL} ELSE exported_at END AS exported_at,
+       processed AND NOT changed AS processed
+FROM both_rows
+"""
+
+
+def refresh_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Queue files for a fresh copy that the source edited, renamed or moved after staging."""
+    cfg = config()
+    latest = tree.walk(listing.latest_rows(table(spark, tables_dir, "source_nodes")), cfg.root_id, cfg.prefix, dedupe=False)
+    out = staging.refresh_changed_files(table(spark, tables_dir, "staged_files"), latest, cfg.ts)
+    return scratch(spark, "refresh_changed_files").write(out, "staged_files")

@@ -165,3 +165,24 @@ def dangling_account_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hier.dangling_account_roots(table(spark, tables_dir, "accounts"),
                                        table(spark, tables_dir, "staged_files"),
                                        table(spark, tables_dir, "staged_folders"))
+
+
+ATTRIBUTION_GAPS_SQL = f"""
+WITH matched AS (
+  SELECT s.document_id, a.id AS account_id, s.processed FROM staged_files s JOIN accounts a ON {_FILE_MATCH}
+)
+SELECT DISTINCT document_id, account_id, 'missing' AS gap FROM matched m
+WHERE processed AND document_id IN (SELECT document_id FROM catalog_documents WHERE document_id IS NOT NULL)
+  AND NOT EXISTS (SELECT 1 FROM catalog_documents d
+                  WHERE d.document_id = m.document_id AND d.account_id = m.account_id)
+UNION ALL
+SELECT DISTINCT document_id, account_id, 'stale' FROM catalog_documents d
+WHERE deleted_at IS NULL AND account_id IS NOT NULL AND document_id IN (SELECT document_id FROM staged_files)
+  AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.document_id = d.document_id AND m.account_id = d.account_id)
+"""
+
+
+def attribution_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Documents that an account will never get, or holds although its root doesn't capture them."""
+    return docs.attribution_gaps(table(spark, tables_dir, "staged_files"), table(spark, tables_dir, "accounts"),
+                                 table(spark, tables_dir, "catalog_documents"))

@@ -211,3 +211,26 @@ def approx_distinct_files_by_account(documents: DataFrame, rsd: float = 0.01) ->
     return live.groupBy("account_id").agg(
         F.approx_count_distinct("document_id", rsd).cast("double").alias("approx_files")
     )
+
+
+def attribution_gaps(staged_files: DataFrame, accounts: DataFrame, documents: DataFrame) -> DataFrame:
+    """(document_id, account_id, gap) where documents and account roots disagree.
+
+    'missing': the file is in the catalog, but not for this account whose root captures it;
+    registration skips known files, so the account never gets it. 'stale': a live document of a
+    staged file whose path the account's root doesn't capture, or whose account is gone.
+    """
+    pair = ["document_id", "account_id"]
+    matches = accounts_for_files(staged_files, accounts).select(*pair, "processed")
+    known = documents.filter(F.col("document_id").isNotNull())
+    missing = (
+        matches.filter("processed").select(*pair).distinct()
+        .join(known.select("document_id").distinct(), "document_id", "left_semi")
+        .join(known.select(*pair), pair, "left_anti")
+    )
+    stale = (
+        known.filter("deleted_at IS NULL AND account_id IS NOT NULL").select(*pair).distinct()
+        .join(staged_files.select("document_id"), "document_id", "left_semi")
+        .join(matches.select(*pair), pair, "left_anti")
+    )
+    return missing.withColumn("gap", F.lit("missing")).unionByName(stale.withColumn("gap", F.lit("stale")))

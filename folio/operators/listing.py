@@ -24,6 +24,12 @@ def first_rows(nodes: DataFrame) -> DataFrame:
     return nodes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
 
 
+def latest_rows(nodes: DataFrame) -> DataFrame:
+    """One row per id: its latest capture by listed_at."""
+    w = Window.partitionBy("id").orderBy(F.col("listed_at").desc_nulls_last())
+    return nodes.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn")
+
+
 def listing_drift(nodes: DataFrame) -> DataFrame:
     """Ids whose latest capture differs from the earliest in name, parent, size or modified time."""
     version = F.struct(*[F.col(c) for c in ATTRS])

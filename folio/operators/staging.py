@@ -69,6 +69,23 @@ def stage_new_folders(staged: DataFrame, w: Walk, run_ts: dt.datetime) -> DataFr
     return walked_folders(w, run_ts).join(staged.select("folder_id"), "folder_id", "left_anti")
 
 
+def refresh_changed_files(staged: DataFrame, w: Walk, run_ts: dt.datetime) -> DataFrame:
+    """Next staged_files: files edited, renamed or moved since staging wait for a fresh copy.
+
+    `w` walks the latest capture of every item. A file has changed if its name, path or known size
+    differs, or if it was modified after it was staged. It takes all its values from the listing.
+    """
+    now = walked_files(w, run_ts).select("document_id", F.struct(*FILE_COLUMNS).alias("now"))
+    was = staged.select("document_id", F.struct(*FILE_COLUMNS).alias("was"))
+    changed = (
+        (F.col("now.filename") != F.col("was.filename")) | (F.col("now.folder_path") != F.col("was.folder_path"))
+        | F.coalesce(F.col("now.size_bytes") != F.col("was.size_bytes"), F.lit(False))
+        | F.coalesce(F.col("now.modified_at") > F.col("was.exported_at"), F.lit(False))
+    )
+    row = F.when(changed, F.col("now")).otherwise(F.col("was"))
+    return was.join(now, "document_id", "left").select(row.alias("r")).select("r.*")
+
+
 def pending_files(staged: DataFrame) -> DataFrame:
     return staged.filter(~F.col("processed")).select(
         "document_id", "filename", "folder_path", "content_type"
