@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from folio.functions.paths import source_url
-from folio.jobs.common import LINK_PREFIX_SQL, config, doc_id_sql, scratch, table
+from folio.jobs.common import LINK_PREFIX_SQL, config, doc_id_sql, scratch, table, walked
 from folio.operators import documents as docs
 from folio.operators import hierarchy as hier
+from folio.operators import root_repairs as repairs
+from folio.operators import staging
 from folio.operators.matching import accounts_for_files, accounts_for_folders, overlapping_roots
 
 _FILE_MATCH = "starts_with(s.folder_path || '/', a.root_path)"
@@ -167,6 +169,18 @@ def dangling_account_roots(spark: SparkSession, tables_dir: str) -> DataFrame:
                                        table(spark, tables_dir, "staged_folders"))
 
 
+def account_root_repairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The client folder each dirty account root most likely means, and what a repair would change."""
+    cfg = config()
+    w = walked(spark, tables_dir, cfg)
+    files, folders = table(spark, tables_dir, "staged_files"), table(spark, tables_dir, "staged_folders")
+    return repairs.account_root_repairs(
+        table(spark, tables_dir, "accounts"),
+        files.unionByName(staging.stage_new_files(files, w, cfg.ts)),
+        folders.unionByName(staging.stage_new_folders(folders, w, cfg.ts)),
+    )
+
+
 ATTRIBUTION_GAPS_SQL = f"""
 WITH matched AS (
   SELECT s.document_id, a.id AS account_id, s.processed FROM staged_files s JOIN accounts a ON {_FILE_MATCH}
