@@ -9,8 +9,9 @@ from folio.jobs.common import (
     RUN_TS, depth_sql, mime_sql, object_key_sql, scratch, table,
 )
 from folio.operators import paging, reports, staging
+from folio.operators.copying import copy_source_files as copy_whole_files
 from folio.schemas import COPY_OUTCOMES
-from folio.sources.objects import TableStore
+from folio.sources.objects import FileStore, TableStore
 
 _OUTCOME_SQL = "CASE WHEN b.status = 200 THEN 'ok' WHEN b.status = 404 THEN 'not_found' ELSE 'error' END"
 
@@ -80,6 +81,21 @@ def _replicate(spark: SparkSession, tables_dir: str, job: str):
     return ws, staged, outcomes
 
 
+def copy_source_files(spark: SparkSession, tables_dir: str, sources: DataFrame, destination: str) -> DataFrame:
+    """Copy every pending file whole to `destination`, a folder URI that outlives the run.
+
+    `sources` (document_id, status, source_uri) holds the source's answers. Writes the new
+    staged_files; returns each pending file's outcome with the size, checksum and type copied.
+    """
+    if not destination:
+        raise ValueError("name a destination for the copied files")
+    staged = table(spark, tables_dir, "staged_files")
+    ws = scratch(spark, "copy_source_files")
+    outcomes = ws.write(copy_whole_files(staged, sources, FileStore(destination)), "copy_outcomes")
+    ws.write(staging.apply_copy_outcomes(staged, outcomes), "staged_files")
+    return outcomes.select("document_id", "object_key", "outcome", "bytes", "sha256", "mime")
+
+
 def copy_objects(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write each fetched pending file under its key with its detected MIME; one outcome per file."""
     _, _, outcomes = _replicate(spark, tables_dir, "copy_objects")

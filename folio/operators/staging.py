@@ -168,22 +168,26 @@ def copy_plan(staged: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
-def objects_to_write(plan: DataFrame, staged: DataFrame, blobs: DataFrame) -> DataFrame:
-    """The objects to write, with their bytes.
+def winning_files(ok: DataFrame, staged: DataFrame) -> DataFrame:
+    """The files of `ok` (object_key, exported_at, document_id, mime) that their objects will hold.
 
     Of all files sharing a key, copied earlier or now, the object holds the one
     with the latest exported_at, then the greatest document_id. If that one was
-    copied earlier, nothing is written. Winners are found without the bytes,
-    which only they are joined to.
+    copied earlier, nothing is written.
     """
-    ok = plan.filter(F.col("outcome") == "ok").select("object_key", "exported_at", "document_id", "mime")
+    ok = ok.select("object_key", "exported_at", "document_id", "mime")
     earlier = staged.filter("processed").select(
         object_key("folder_path", "filename").alias("object_key"), "exported_at", "document_id",
         F.lit(None).cast("string").alias("mime"), F.lit(False).alias("now"),
     ).join(ok.select("object_key").distinct(), "object_key", "left_semi")
-    winners = ok.withColumn("now", F.lit(True)).unionByName(earlier).groupBy("object_key").agg(
+    return ok.withColumn("now", F.lit(True)).unionByName(earlier).groupBy("object_key").agg(
         F.max(F.struct("exported_at", "document_id", "mime", "now")).alias("w")
     ).filter("w.now").select("object_key", "w.mime", "w.document_id", "w.exported_at")
+
+
+def objects_to_write(plan: DataFrame, staged: DataFrame, blobs: DataFrame) -> DataFrame:
+    """The objects to write, with their bytes, which only the winning files are joined to."""
+    winners = winning_files(plan.filter("outcome = 'ok'"), staged)
     return winners.join(blobs.select("document_id", "content"), "document_id").select(
         "object_key", "mime", "content", "document_id", "exported_at"
     )

@@ -29,6 +29,7 @@ from folio.config import ROOT_KEY, SyncConfig, iso_text, utc
 from folio.operators import documents as docs
 from folio.operators import hierarchy as hier
 from folio.operators import staging
+from folio.operators.copying import copy_source_files
 from folio.operators.state import upsert_state
 from folio.operators.tree import Walk, walk
 from folio.plans.workspace import Workspace
@@ -36,7 +37,7 @@ from folio.schemas import (
     CATALOG_DOCUMENTS, CATALOG_FOLDERS, COPY_OUTCOMES, CREATABLE, STAGED_FILES, STAGED_FOLDERS,
     SYNC_STATE, TABLES,
 )
-from folio.sources.objects import TableStore
+from folio.sources.objects import FileStore, TableStore
 from folio.sources.tables import empty, read_table, table_path
 
 STEPS = (
@@ -179,8 +180,11 @@ class _Run:
 
     def replicate_files(self, blobs: DataFrame) -> None:
         st = self.table("staged_files")
+        whole = "source_uri" in blobs.columns
 
         def outcomes() -> DataFrame:
+            if whole:
+                return copy_source_files(st, blobs, self.store)
             plan = self.ws.step("replicate_files/plan", lambda: staging.copy_plan(st, blobs))
             written = self.store.put_objects(staging.objects_to_write(plan, st, blobs))
             failed = written.filter(F.col("error").isNotNull()).select(
@@ -195,7 +199,7 @@ class _Run:
                 F.when(bad, F.col("_werr")).otherwise(F.col("error")).alias("error"),
             )
 
-        out = self.commit("replicate_files/outcomes", outcomes, COPY_OUTCOMES)
+        out = self.commit("replicate_files/outcomes", outcomes, None if whole else COPY_OUTCOMES)
         self.current["staged_files"] = self.commit(
             "replicate_files/staged_files", lambda: staging.apply_copy_outcomes(st, out),
             STAGED_FILES,
@@ -342,7 +346,13 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
     folder objects (default: Parquet tables in the workspace). `given` maps
     table names to frames that replace the tables read from `location`
     (for example the final tables of a previous run).
+
+    If the given source_blobs have a column source_uri in place of content, files are copied
+    whole from there, and `store` must be a FileStore at a destination that outlives the run.
     """
+    if "source_uri" in (given or {}).get("source_blobs", empty(spark, "source_blobs")).columns:
+        if not isinstance(store, FileStore):
+            raise ValueError("copying whole files needs a FileStore at a named destination")
     ws = workspace or Workspace.for_run(spark, "sync", run_id)
     cfg = recorded_config(ws, cfg)
     r = _Run(spark, location, cfg, ws, store, stop_after, given)

@@ -47,9 +47,9 @@ def test_copy_and_put_objects(spark, tmp_dir):
     _put(f"{src}/empty", b"")
     store = FileStore(dest, parallelism=2)
     copies = spark.createDataFrame(
-        [("Clients/A/big.pdf", f"{src}/big.pdf"), ("Clients/A/.hidden", f"{src}/.hidden"),
-         ("Clients/A/empty", f"{src}/empty"), ("Clients/A/gone", f"{src}/gone")],
-        "object_key string, source_uri string",
+        [("1", "Clients/A/big.pdf", f"{src}/big.pdf"), ("2", "Clients/A/.hidden", f"{src}/.hidden"),
+         ("3", "Clients/A/empty", f"{src}/empty"), ("4", "Clients/A/gone", f"{src}/gone")],
+        "document_id string, object_key string, source_uri string",
     )
     errors = {r.object_key: r.error for r in store.copy_objects(copies).collect()}
     assert errors["Clients/A/big.pdf"] is None and errors["Clients/A/.hidden"] is None
@@ -60,8 +60,8 @@ def test_copy_and_put_objects(spark, tmp_dir):
     assert not os.path.exists(f"{dest}/Clients/A/gone")
 
     objects = spark.createDataFrame(
-        [("Clients/B/x.pdf", bytearray(PDF)), ("Clients/B/zero", bytearray(b""))],
-        "object_key string, content binary",
+        [("Clients/B/x.pdf", "application/pdf", bytearray(PDF)), ("Clients/B/zero", None, bytearray(b""))],
+        "object_key string, mime string, content binary",
     )
     assert all(r.error is None for r in store.put_objects(objects).collect())
     with open(f"{dest}/Clients/B/x.pdf", "rb") as fh:
