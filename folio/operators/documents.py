@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from folio.functions.ids import document_id_for
 from folio.functions.paths import source_url
-from folio.operators.matching import accounts_for_files
+from folio.operators.matching import accounts_for_files, prefix_pairs
 from folio.operators.tree import checkpointed
 from folio.schemas import CATALOG_DOCUMENTS
 
@@ -175,11 +175,9 @@ def rollback_assignments(documents: DataFrame, account_id: str) -> DataFrame:
 
 
 def unmatched_files(staged_files: DataFrame, accounts: DataFrame) -> DataFrame:
-    done = staged_files.filter(F.col("processed"))
-    matched = accounts_for_files(done, accounts).select("document_id").distinct()
-    return done.join(matched, "document_id", "left_anti").select(
-        "document_id", "filename", "folder_path"
-    )
+    done = staged_files.filter("processed").withColumn("path", F.concat("folder_path", F.lit("/")))
+    matched = prefix_pairs(done, "path", accounts.select("root_path").distinct()).select("path").distinct()
+    return done.join(matched, "path", "left_anti").select("document_id", "filename", "folder_path")
 
 
 def prefix_capture_conflicts(staged_files: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -203,13 +201,17 @@ def account_storage_summary(documents: DataFrame) -> DataFrame:
     )
 
 
-def approx_distinct_files_by_account(documents: DataFrame, rsd: float = 0.01) -> DataFrame:
+def approx_distinct_files_by_account(documents: DataFrame, log_size: int = 14) -> DataFrame:
+    """Distinct live files by account, exact for few files and within about 1% for many.
+
+    Sketches grow with the files they hold, up to 2 ** log_size registers, so small accounts stay cheap.
+    """
     live = documents.filter(
         F.col("deleted_at").isNull() & F.col("account_id").isNotNull()
         & F.col("document_id").isNotNull()
     )
     return live.groupBy("account_id").agg(
-        F.approx_count_distinct("document_id", rsd).cast("double").alias("approx_files")
+        F.hll_sketch_estimate(F.hll_sketch_agg("document_id", log_size)).cast("double").alias("approx_files")
     )
 
 

@@ -27,7 +27,7 @@ from folio.functions.ids import folder_id_for
 from folio.functions.paths import base_name, parent_path, relative_path
 from folio.operators.documents import DOC_COLUMNS, flag_counts
 from folio.operators.listing import first_rows
-from folio.operators.matching import accounts_for_files, accounts_for_folders
+from folio.operators.matching import accounts_for_folders, prefix_pairs
 from folio.operators.tree import checkpointed
 from folio.schemas import CATALOG_FOLDERS
 
@@ -314,12 +314,11 @@ def dangling_account_roots(accounts: DataFrame, staged_files: DataFrame,
                            staged_folders: DataFrame) -> DataFrame:
     """Accounts whose non-NULL root captures no staged file and no staged folder."""
     a = accounts.filter(F.col("root_path").isNotNull())
-    hit_files = accounts_for_files(staged_files.select("folder_path"), a).select("account_id")
-    hit_folders = accounts_for_folders(staged_folders.select("folder_path"), a).select("account_id")
-    hits = hit_files.unionByName(hit_folders).distinct()
-    return a.select(F.col("id").alias("account_id"), "root_path").join(
-        hits, "account_id", "left_anti"
+    paths = staged_files.select(F.concat("folder_path", F.lit("/")).alias("path")).unionByName(
+        staged_folders.select(F.col("folder_path").alias("path"))
     )
+    hits = prefix_pairs(paths, "path", a.select("root_path").distinct()).select("root_path").distinct()
+    return a.join(hits, "root_path", "left_anti").select(F.col("id").alias("account_id"), "root_path")
 
 
 def _normalize_path(p: str) -> str:
@@ -351,7 +350,7 @@ def path_variants(staged_folders: DataFrame) -> DataFrame:
 
 
 __all__ = [
-    "accounts_for_files", "assign_folders", "backfill_documents", "backfill_folders",
+    "assign_folders", "backfill_documents", "backfill_folders",
     "catalog_invariants", "dangling_account_roots", "document_candidates", "folder_matches",
     "folder_path_parts", "insert_catalog_folders", "link_parents", "live", "path_variants",
     "unplaced_document_causes",
