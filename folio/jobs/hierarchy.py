@@ -197,7 +197,7 @@ def backfill_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     cf = table(spark, tables_dir, "catalog_folders")
     ws = scratch(spark, "backfill_documents")
     assigned = ws.write(hier.assign_folders(d, st, cf), "assignments")
-    ws.write(hier.unresolved_documents(d, st, cf), "unresolved")
+    ws.write(hier.unresolved_documents(assigned, cf), "unresolved")
     found = assigned.filter(F.col("folder_id").isNotNull()).select("id", F.col("folder_id").alias("_f"))
     out = d.join(found, "id", "left").select(*[
         F.coalesce("folder_id", "_f").alias(c) if c == "folder_id" else F.col(c)
@@ -216,9 +216,10 @@ FROM cand c LEFT JOIN look l USING (account_id, relative_path) WHERE l.folder_id
 
 
 def unresolved_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return hier.unresolved_documents(table(spark, tables_dir, "catalog_documents"),
-                                     table(spark, tables_dir, "staged_files"),
-                                     table(spark, tables_dir, "catalog_folders"))
+    folders = table(spark, tables_dir, "catalog_folders")
+    assigned = hier.assign_folders(table(spark, tables_dir, "catalog_documents"),
+                                   table(spark, tables_dir, "staged_files"), folders)
+    return hier.unresolved_documents(assigned, folders)
 
 
 # ---- why documents stay unplaced ----

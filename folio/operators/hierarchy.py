@@ -18,7 +18,7 @@ import datetime as dt
 import unicodedata
 
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -175,14 +175,12 @@ def assign_folders(documents: DataFrame, staged_files: DataFrame, catalog_folder
     )
 
 
-def unresolved_documents(documents: DataFrame, staged_files: DataFrame,
-                         catalog_folders: DataFrame, account_id: str | None = None,
-                         segments: int = 2) -> DataFrame:
-    a = assign_folders(documents, staged_files, catalog_folders, account_id, segments)
+def unresolved_documents(assignments: DataFrame, catalog_folders: DataFrame) -> DataFrame:
+    """The rows of `assign_folders` without a folder, each with the reason."""
     gone = catalog_folders.filter(F.col("deleted_at").isNotNull()).select(
         "account_id", F.col("path").alias("relative_path")
     ).distinct().withColumn("_deleted", F.lit(True))
-    return a.filter(F.col("folder_id").isNull()).join(
+    return assignments.filter(F.col("folder_id").isNull()).join(
         gone, ["account_id", "relative_path"], "left"
     ).select(
         "id", "document_id", "account_id", "relative_path",
@@ -279,8 +277,8 @@ def rollback_folders(catalog_folders: DataFrame, account_id: str | None) -> Data
 def catalog_invariants(catalog_folders: DataFrame, documents: DataFrame) -> DataFrame:
     """One row per violated invariant: (rule, row_id)."""
     lv = live(catalog_folders)
-    w = Window.partitionBy("account_id", "path")
-    dup = lv.withColumn("_n", F.count(F.lit(1)).over(w)).filter("_n > 1").select(
+    repeated = lv.groupBy("account_id", "path").count().filter("count > 1")
+    dup = lv.join(repeated, ["account_id", "path"], "left_semi").select(
         F.lit("duplicate_live_path").alias("rule"), F.col("id").alias("row_id")
     )
     ids = catalog_folders.groupBy(F.col("id").alias("_ref")).agg(
