@@ -110,7 +110,7 @@ def discover_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     ws.write(folders.unionByName(staging.stage_new_folders(folders, w, cfg.ts)), "staged_folders")
     files = table(spark, tables_dir, "staged_files")
     out = ws.write(files.unionByName(staging.stage_new_files(files, w, cfg.ts)), "staged_files")
-    ws.write(w.items.groupBy("type").count(), "seen")
+    ws.put_value("seen", f"{tree.files_seen(w)} {w.folders.count()}")
     return out
 
 

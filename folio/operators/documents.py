@@ -137,9 +137,12 @@ def enqueue_documents(documents: DataFrame, staged_files: DataFrame, run_ts: dt.
 
     Returns (next documents, report with `enqueued`).
     """
-    keys = staged_files.select("document_id").distinct().withColumn("_staged", F.lit(True))
-    j = documents.join(keys, "document_id", "left")
-    go = enqueue_eligible_flag() & F.col("_staged").isNotNull()
+    keys = staged_files.select(F.col("document_id").alias("_key"), F.lit(True).alias("_staged")).distinct()
+    may = F.coalesce(enqueue_eligible_flag() & F.col("document_id").isNotNull(), F.lit(False))
+    # Rows that can't be queued join on keys of their own, so those without a document_id don't pile up.
+    key = F.when(may, F.col("document_id")).otherwise(F.concat(F.lit("no file of "), "id"))
+    j = documents.join(keys, key == F.col("_key"), "left")
+    go = may & F.col("_staged").isNotNull()
     carried = [c for c in documents.columns if c.startswith("_")]
     out = j.select(
         *[

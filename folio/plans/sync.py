@@ -31,7 +31,7 @@ from folio.operators import hierarchy as hier
 from folio.operators import staging
 from folio.operators.copying import copy_source_files
 from folio.operators.state import upsert_state
-from folio.operators.tree import Walk, walk
+from folio.operators.tree import files_seen, walk
 from folio.plans.workspace import Workspace
 from folio.schemas import (
     CATALOG_DOCUMENTS, CATALOG_FOLDERS, COPY_OUTCOMES, CREATABLE, STAGED_FILES, STAGED_FOLDERS,
@@ -75,19 +75,6 @@ def resolve_root(state: DataFrame, cfg: SyncConfig) -> str:
     return row[0].value
 
 
-def files_seen(w: Walk) -> int:
-    """Files the walk reached, counted per parent folder first (a map-side aggregate),
-    so counting needs no second join of every file with its folder."""
-    direct = w.nodes.filter(F.col("type") == "file").groupBy("parent_id").agg(
-        F.count(F.lit(1)).alias("n")
-    )
-    parents = w.folders.select(F.col("id").alias("parent_id")).unionByName(
-        w.nodes.sparkSession.createDataFrame([(w.root_id,)], "parent_id string")
-    )
-    row = direct.join(parents, "parent_id").agg(F.sum("n").alias("n")).collect()[0]
-    return int(row.n or 0)
-
-
 def _metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
     """Turn a one-row frame of counts into (metric, value) rows."""
     pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
