@@ -9,6 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from folio.llm.styles import MAX_AROUND, Styles, names
+
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
@@ -50,9 +52,6 @@ _MARKUP = re.compile(
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW}
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-_UNSEEN = re.compile(r"(?:^|;)\s*(?:display\s*:\s*none|visibility\s*:\s*(?:hidden|collapse))\b", re.I)
-_HIDING_RULE = re.compile(r"([^{}]+)\{([^{}]*)\}")
-_SIMPLE = re.compile(r"[.#]?[\w-]+\Z")
 # Boxes (lists, cells, quotes) deeper than this are laid out in line with the one around them.
 MAX_DEPTH = 16
 # Cells are padded to their column's width up to this many characters.
@@ -94,11 +93,14 @@ class Flow:
 class Element:
     """An open element of the tree, with what its layout needs."""
 
-    __slots__ = ("tag", "hidden", "pre", "flow", "count", "rows", "span")
+    __slots__ = ("tag", "given", "gone", "unseen", "hidden", "pre", "flow", "count", "rows", "span")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag = tag
-        self.hidden = parent.hidden if parent else False
+        self.given: dict[str, str] = {}  # attributes
+        self.gone = parent.gone if parent else False  # not displayed, nor is anything inside
+        self.unseen = parent.unseen if parent else False  # not visible, but elements inside can be
+        self.hidden = self.gone or self.unseen
         self.pre = parent.pre if parent else False
         self.flow: Flow | None = None  # only boxes laid out on their own have one
         self.count = 0  # next number of an ordered list
@@ -130,12 +132,14 @@ def layout_table(rows: list[list[tuple[str, int]]]) -> str:
 class Page:
     """Builds the element tree of a page and lays out each element as it closes."""
 
-    def __init__(self) -> None:
+    def __init__(self, styles: Styles | None = None) -> None:
         root = Element("html", None)
         root.flow = Flow()
         self.open = [root]
         self.flows = [root.flow]
-        self.hiding: set[str] = set()  # tags, .classes and #ids hidden by the page's own styles
+        self.styles = styles or Styles()
+        self.complete = styles is not None  # the style sheets are known from the start
+        self.late = False  # a style sheet came after text that it may hide or show
         self.tables = 0
 
     def start(self, tag: str, attributes: str) -> None:
@@ -153,17 +157,14 @@ class Page:
                 self.flows[-1].block(self.flows[-1].gap + 1)
             return
         element = Element(tag, parent)
-        given = {}
+        given = element.given
         if "=" in attributes or "hidden" in attributes:
             for m in _ATTRIBUTE.finditer(attributes):
                 given.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
-        element.hidden = (
-            parent.hidden or tag in HIDDEN or "hidden" in given
-            or bool(given.get("style")) and bool(_UNSEEN.search(given["style"]))
-            or bool(self.hiding) and not self.hiding.isdisjoint(
-                [tag, "#" + given.get("id", ""), *("." + c for c in given.get("class", "").split())]
-            )
-        )
+        element.gone = parent.gone or tag in HIDDEN or "hidden" in given
+        if not element.gone and (self.styles.hiding or "style" in given):
+            self.apply_styles(element)
+        element.hidden = element.gone or element.unseen
         if tag in BLOCKS and not element.hidden:
             self.flows[-1].block(2 if tag in SPACED and not (tag in ("ul", "ol") and self.in_list()) else 1)
         if tag in VOID:
@@ -277,24 +278,39 @@ class Page:
         elif top.tag not in ("table", "tr", "tbody", "thead", "tfoot") or not text.isspace():
             self.flows[-1].text(text)
 
-    def styles(self, css: str) -> None:
-        """Note what a style sheet hides by a single tag, class or id."""
-        if "none" in css or "hidden" in css:
-            for selectors, rules in _HIDING_RULE.findall(css):
-                if _UNSEEN.search(rules):
-                    self.hiding.update(s for s in map(str.strip, selectors.split(",")) if _SIMPLE.match(s))
+    def apply_styles(self, element: Element) -> None:
+        own, style = names(element.tag, element.given), element.given.get("style", "")
+        if style or element.unseen or "*" in self.styles.hiding or not self.styles.hiding.isdisjoint(own):
+            around = [(e.tag, e.given) for e in self.open[:-MAX_AROUND - 2:-1]]
+            found = self.styles.hidden(own, around, style)
+            element.gone = found.get("display", False)
+            element.unseen = found.get("visibility", element.unseen)
+
+    def add_styles(self, css: str) -> None:
+        """Take in the style sheet of the open element, unless it is only for readers without scripts."""
+        if not self.complete and not any(e.tag in ("noscript", "template") for e in self.open):
+            known = self.styles.count
+            self.styles.add(css, self.open[-1].given.get("media", ""))
+            self.late = self.late or self.styles.count > known and (len(self.flows) > 1 or bool(self.flows[0].parts))
 
 
 def page_text(html: str | None) -> str:
     """All text that a page shows, without its markup; empty for null and empty pages.
 
     Tags that HTML lets an author leave out are implied. Scripts, styles, page heads and elements
-    hidden by an attribute, by their own style or by a style rule for one tag, class or id give no
-    text. Blocks stand on their own lines, paragraphs between empty ones, lists keep their bullets
+    hidden by an attribute, by their own style or by the page's style sheets give no text. What is
+    hidden only in print, on some screens or until a style shows it again stays. Blocks stand on their own lines, paragraphs between empty ones, lists keep their bullets
     and numbers, and the cells of a table are aligned. Broken markup never fails: an unclosed
     comment or tag hides what follows it or stands as text.
     """
-    page, at, html = Page(), 0, html or ""
+    page = _read_page(html or "", Page())
+    if page.late and page.styles.hiding:
+        page = _read_page(html or "", Page(page.styles))
+    return page.flows[0].done().strip("\n")
+
+
+def _read_page(html: str, page: Page) -> Page:
+    at = 0
     last = html.rfind(">") + 1  # no tag can end behind it
     while m := _MARKUP.search(html, at, last):
         if m.start() > at:
@@ -311,13 +327,13 @@ def page_text(html: str | None) -> str:
             if tag in RAW:
                 end = _RAW_ENDS[tag].search(html, at)
                 stop = end.start() if end else len(html)
-                page.styles(html[at:stop]) if tag == "style" else page.text(html[at:stop])
+                page.add_styles(html[at:stop]) if tag == "style" else page.text(html[at:stop])
                 at = stop
         elif m[4]:
             page.end(m[4].lower())
     page.text(html[at:].partition("<!--")[0])
     page.close_to(1)
-    return page.flows[0].done().strip("\n")
+    return page
 
 
 def extract_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -36,6 +36,37 @@ def test_layout():
     assert page_text(PAGE) == TEXT
 
 
+def styled(css, body, attributes=""):
+    return page_text(f"<head><style{attributes}>{css}</style></head><body>{body}").split()
+
+
+def test_styles_that_hide_only_in_some_cases():
+    page = "<nav>menu</nav><div class=content>text</div>"
+    for css in (
+        "@media print{nav,.content{display:none}}", "@media (max-width: 600px){nav{display:none}} .content:hover{display:none}",
+        "@media print{@media all{nav{display:none}}} @keyframes x{from{display:none}}", "/* nav{display:none} */ p{content:'}nav{display:none}'}",
+        "nav{display:none} @media screen and (min-width: 9em){nav{display:flex}}", "nav{display:none} nav{display:block}",
+        "nav{display:none;@media screen{display:block}}",
+    ):
+        assert styled(css, page) == ["menu", "text"], css
+    for css in ("@media screen{nav{display:none}}", "@media print, all{body nav{display:none}}", "nav{display:none!important} nav{display:block}"):
+        assert styled(css, page) == ["text"], css
+    assert styled("nav{display:none}", page, " media=print") == ["menu", "text"]
+    assert page_text(f"<noscript><style>nav{{display:none}}</style></noscript>{page}").split() == ["menu", "text"]
+
+
+def test_styles_that_show_again():
+    tabs = "<div class=tab>shut</div><div class='tab open'>open</div><div class=tab style='display:block'>own</div>"
+    assert styled(".tab{display:none} .tab.open{display:block}", tabs) == ["open", "own"]
+    assert styled(".tab{display:none;&.open{display:block}}", tabs) == ["open", "own"]
+    assert styled("div{display:block} .tab{display:none} .tab:hover{display:block}", tabs) == ["own"]
+    assert styled(".hidden{display:none} @media(min-width:9em){.md\\:flex{display:flex}}", "<p class='hidden md:flex'>a<p class=hidden>b") == ["a"]
+    assert styled(".a{display:none} [lang=de]{display:block}", "<p class=a>1<p class=a lang=de>2") == ["2"]
+    assert styled(".a{display:none} .on .a{display:block}", "<p class=a>1</p><div class=on><p><b class=a>2</b></div>") == ["2"]
+    assert styled(".a{visibility:hidden} .b{visibility:visible}", "<div class=a>1<p class=b>2</p>3</div>") == ["2"]
+    assert page_text("<style>.a{display:none}</style>x<p class=a>1</p><style>.a{display:block}</style>").split() == ["x", "1"]
+
+
 def test_broken_and_extreme_pages():
     assert [page_text(t) for t in (None, "", "a < b", "<", "x<!-- y", "</p></td>z", "<p", "&lt;b&gt;")] == [
         "", "", "a < b", "<", "x", "z", "<p", "<b>"]
