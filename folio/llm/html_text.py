@@ -15,7 +15,11 @@ VOID = frozenset("area base br col embed hr img input link meta source track wbr
 # Elements whose content is not markup.
 RAW = frozenset("script style textarea title xmp iframe noembed noframes".split())
 HIDDEN = frozenset(
-    "head title script style template noscript iframe noembed noframes object audio video canvas svg math datalist".split()
+    "head title script style template noscript iframe noembed noframes object audio video canvas datalist".split()
+)
+# Parts of formulas and drawings that aren't shown where they stand.
+UNSEEN_PARTS = frozenset(
+    "annotation annotation-xml mphantom title desc defs metadata symbol clippath mask pattern marker".split()
 )
 BLOCKS = frozenset(
     "address article aside blockquote body center dd details dialog dir div dl dt fieldset figcaption figure footer "
@@ -93,7 +97,7 @@ class Flow:
 class Element:
     """An open element of the tree, with what its layout needs."""
 
-    __slots__ = ("tag", "given", "gone", "unseen", "hidden", "pre", "flow", "count", "rows", "span")
+    __slots__ = ("tag", "given", "gone", "unseen", "hidden", "drawn", "pre", "flow", "count", "rows", "span")
 
     def __init__(self, tag: str, parent: Element | None) -> None:
         self.tag = tag
@@ -101,6 +105,8 @@ class Element:
         self.gone = parent.gone if parent else False  # not displayed, nor is anything inside
         self.unseen = parent.unseen if parent else False  # not visible, but elements inside can be
         self.hidden = self.gone or self.unseen
+        # Part of a formula or drawing, where any tag can close itself. Blocks of a page end one.
+        self.drawn = tag in ("math", "svg") or bool(parent) and parent.drawn and tag not in BLOCKS and parent.tag != "foreignobject"
         self.pre = parent.pre if parent else False
         self.flow: Flow | None = None  # only boxes laid out on their own have one
         self.count = 0  # next number of an ordered list
@@ -161,13 +167,15 @@ class Page:
         if "=" in attributes or "hidden" in attributes:
             for m in _ATTRIBUTE.finditer(attributes):
                 given.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
-        element.gone = parent.gone or tag in HIDDEN or "hidden" in given
+        element.gone = parent.gone or tag in HIDDEN or "hidden" in given or element.drawn and tag in UNSEEN_PARTS
         if not element.gone and (self.styles.hiding or "style" in given):
             self.apply_styles(element)
         element.hidden = element.gone or element.unseen
         if tag in BLOCKS and not element.hidden:
             self.flows[-1].block(2 if tag in SPACED and not (tag in ("ul", "ol") and self.in_list()) else 1)
-        if tag in VOID:
+        if element.drawn and not element.hidden:
+            self.set_apart(element, parent)
+        if tag in VOID or element.drawn and attributes.endswith("/>"):
             if tag == "img" and given.get("alt") and not element.hidden:
                 self.flows[-1].text(f" {given['alt']} ")
             return
@@ -189,6 +197,15 @@ class Page:
                 element.span = max(1, min(100, int(span))) if re.fullmatch(r"\d{1,4}", span) else 1
         self.open.append(element)
 
+    def set_apart(self, element: Element, parent: Element) -> None:
+        """Keep labels, cells and the two parts of a fraction from running into each other."""
+        if element.tag in ("text", "mtd") or element.tag == "tspan" and "x" in element.given:
+            self.flows[-1].text(" ")
+        elif parent.tag == "mfrac":
+            parent.count += 1
+            if parent.count == 2:
+                self.flows[-1].text("/")
+
     def in_list(self) -> bool:
         return any(e.tag == "li" for e in self.open[-3:])
 
@@ -232,6 +249,8 @@ class Page:
         e = self.open.pop()
         if e.hidden:
             return
+        if e.drawn and e.tag in ("text", "mtd"):
+            self.flows[-1].text(" ")
         if e.flow is not None:
             self.flows.pop()
             text = e.flow.done().strip("\n")
@@ -299,7 +318,8 @@ def page_text(html: str | None) -> str:
 
     Tags that HTML lets an author leave out are implied. Scripts, styles, page heads and elements
     hidden by an attribute, by their own style or by the page's style sheets give no text. What is
-    hidden only in print, on some screens or until a style shows it again stays. Blocks stand on their own lines, paragraphs between empty ones, lists keep their bullets
+    hidden only in print, on some screens or until a style shows it again stays. Formulas and drawings
+    give their text in line, without annotations, descriptions and definitions. Blocks stand on their own lines, paragraphs between empty ones, lists keep their bullets
     and numbers, and the cells of a table are aligned. Broken markup never fails: an unclosed
     comment or tag hides what follows it or stands as text.
     """
@@ -324,7 +344,7 @@ def _read_page(html: str, page: Page) -> Page:
             page.start(tag, m[3])
             if tag == "pre" and html.startswith("\n", at):
                 at += 1  # the first line break is not part of the content
-            if tag in RAW:
+            if tag in RAW and page.open[-1].tag == tag:  # not if it closed itself
                 end = _RAW_ENDS[tag].search(html, at)
                 stop = end.start() if end else len(html)
                 page.add_styles(html[at:stop]) if tag == "style" else page.text(html[at:stop])

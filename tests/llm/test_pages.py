@@ -67,6 +67,14 @@ def test_styles_that_show_again():
     assert page_text("<style>.a{display:none}</style>x<p class=a>1</p><style>.a{display:block}</style>").split() == ["x", "1"]
 
 
+def test_formulas_and_drawings():
+    formula = "<math><semantics><mfrac><mi>a</mi><mrow><mi>b</mi><mo>+</mo><mn>1</mn></mrow></mfrac><annotation>\\frac</annotation></semantics></math>"
+    assert page_text(f"<p>Let {formula} be small.") == "Let a/b+1 be small."
+    chart = "<svg><title/><desc>no</desc><defs><text>no</text></defs><path d='M0 0'/><text>Jan</text><text>Feb <tspan x=0>10</tspan></text></svg>"
+    assert page_text(f"<p>Sales {chart} rose.<p>end") == "Sales Jan Feb 10 rose.\n\nend"
+    assert page_text("a<svg/> b <svg><style/><foreignObject><p>c</p></foreignObject></svg> d").split() == ["a", "b", "c", "d"]
+
+
 def test_broken_and_extreme_pages():
     assert [page_text(t) for t in (None, "", "a < b", "<", "x<!-- y", "</p></td>z", "<p", "&lt;b&gt;")] == [
         "", "", "a < b", "<", "x", "z", "<p", "<b>"]
