@@ -10,18 +10,50 @@ from pyspark.sql import functions as F
 ROUNDS = 10
 
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]{1,64}@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}"
-IBAN = r"(?<!\w)[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w)"
+# Countries by the length of their account numbers, so that a word or number behind one isn't taken in.
+_IBAN_LENGTHS = {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU",
+}
+
+
+def _account(length: int, countries: str) -> str:
+    fours, rest = divmod(length - 4, 4)
+    spaced = f"(?: [A-Z0-9]{{4}}){{{fours}}}" + (f" [A-Z0-9]{{{rest}}}" if rest else "")
+    return rf"(?:{countries.replace(' ', '|')})\d\d(?:[A-Z0-9]{{{length - 4}}}|{spaced})(?!\w)"
+
+
+IBAN = (
+    rf"(?<!\w)(?=[A-Z]{{2}}\d\d)(?:{'|'.join(_account(*c) for c in _IBAN_LENGTHS.items())}"
+    r"|[A-Z]{2}\d{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)(?!\w))"
+)
 CARD = r"(?<!\w)(?:\d{13,19}|\d{4}[ -]\d{4}[ -]\d{4}[ -]\d{4}|\d{4}[ -]\d{6}[ -]\d{5})(?!\w)"
 # United States social security number.
 SSN = r"(?<![\w-])\d{3}-\d{2}-\d{4}(?![\w-])"
 IPV4 = r"(?<![\w.])(?:\d{1,3}\.){3}\d{1,3}(?!\w|\.\d)"
-DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?!\w)"
+# A time can follow an ISO date behind a T.
+DATE = r"(?<![\w/.-])(?:\d{4}-\d{2}-\d{2}(?=[Tt]\d\d)|(?:\d{4}-\d{2}-\d{2}|\d{1,2}[/.]\d{1,2}[/.]\d{4})(?!\w))"
 # 8 to 15 digits after a plus sign, or a number of the form 555-555-5555 with or without one. An address
-# or a date right behind a number isn't part of it.
+# or a date right behind a number isn't part of it, nor is a number behind one that has all digits of its
+# country.
 _NEXT_VALUE = r" (?:(?:\d{1,3}\.){3}\d|\d{4}-\d\d-\d\d|\d{1,2}[/.]\d{1,2}[/.]\d{4})"
+_PHONE_DIGIT = rf"(?:(?!{_NEXT_VALUE})[ .()-]{{0,2}}\d)"
+# Calling codes by the digits that follow them, at least and at most.
+_PHONE_LENGTHS = {
+    "8": "45 47 53 65 216 370 371 373 374 386 502 503 504 505 506 507 852 853 965 968 973 974",
+    "9": "27 31 33 34 40 41 48 56 61 93 94 212 213 233 251 254 255 256 351 355 375 376 380 420 421 593 595 962 966 977 992 994 995",
+    "10": "1 7 30 44 52 57 58 63 90 91 92 98", "7,8": "372 591 598", "7,9": "46 353 354 359 381", "8,9": "32 36 51 66 385 886 961 971 972",
+    "8,10": "20 60 64 82", "9,10": "81 84", "10,11": "54 55 86", "7,11": "39 49", "8,12": "62",
+}
+_WHOLE_PHONE = "|".join(
+    rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_PHONE_DIGIT}{{{digits}}}(?!\w|[.-]\d)" for digits, codes in _PHONE_LENGTHS.items()
+)
 PHONE = (
     r"(?<!\w)(?:\+\d{1,3}[ .-]?)?\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\w)|(?<![\w-])\d{3}[-.]\d{3}[-.]\d{4}(?![\w-])"
-    rf"|(?<!\w)\+\d(?:(?!{_NEXT_VALUE})[ .()-]{{0,2}}\d){{7,14}}(?!\w)"
+    rf"|(?<!\w)\+(?:{_WHOLE_PHONE}|\d{_PHONE_DIGIT}{{7,14}}(?!\w))"
 )
 PATTERN = "|".join((EMAIL, IBAN, CARD, SSN, IPV4, PHONE, DATE))
 
@@ -198,6 +230,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     stay digits, check digits are right again, dates are dates, separators stay. Equal values get
     equal pseudonyms in all documents, different values of a format different ones (but for dates
     with slashes, which are written day or month first). A number that isn't valid stays as it is.
+    Where telephone numbers of one country differ in length, a short number right behind one can't be
+    told from its last digits and is taken as part of it.
 
     A null text stays null with n_replaced 0. All rows and other columns are kept; n_replaced
     replaces a column of that name. Whoever knows the key can undo the pseudonyms, and it is part

@@ -44,6 +44,21 @@ def test_values_change_within_their_formats(spark):
     assert pseudonymise(docs, "other").filter("doc_id = 0").first().text != got[0].text
 
 
+def test_values_end_where_the_next_text_begins(spark):
+    # Account and telephone numbers made up for the test, or printed as examples of their format.
+    accounts = ["ES91 2100 0418 4502 0005 1332", "AT61 1904 3002 3457 3201", "BE68 5390 0754 7034",
+                "PL61 1090 1014 0000 0712 1981 2874", "SE45 5000 0000 0583 9825 7466", "DE89 3704 0044 0532 0130 00"]
+    phones = ["+34 912 345 678", "+1 212 555 0100", "+44 (0)20 7946 0958"]
+    values = [*accounts, *phones, "2024-05-01"]
+    tails = ["", " BIC", " 12 euros", " IBAN 7"]
+    rows = [(i, v + t) for i, v in enumerate(values) for t in (("", "T10:00", "T10:00:00Z") if v[0] == "2" else tails)]
+    made = {}
+    for before, (i, after) in zip(rows, pseudonymise(spark.createDataFrame(rows, "i int, text string").coalesce(1), "k").select("i", "text").collect()):
+        value, tail = values[i], before[1][len(values[i]):]
+        assert after.endswith(tail) and after[:len(value)] != value, before
+        assert made.setdefault(i, after[:len(value)]) == after[:len(value)], before
+
+
 def test_permutations_hit_every_value_once(spark):
     numbers = spark.range(1200)
     made = numbers.select(permute_number(F.col("id"), 30, 40, "k", "n")).collect()
