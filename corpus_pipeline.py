@@ -28,9 +28,20 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> D
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    groups = simhash_groups(docs, words_per_shingle=4, distance=4)
-    return docs.join(groups.filter("doc_id = component_id").select("doc_id"), "doc_id", "left_semi")
+    """Exactly one row of each group of near duplicates, the one with the smallest id.
+
+    Rows without an id are grouped like all others; one of them is kept only if no row of its group
+    has an id. Of rows that share the smallest id, one is kept.
+    """
+    # Ids can be null or repeated, so each row gets a key, written so that later reads agree on it.
+    folder = f"{checkpoint_dir(spark)}/rows-{uuid.uuid4().hex}"
+    docs.withColumn("__row", F.monotonically_increasing_id()).write.parquet(folder)
+    rows = spark.read.parquet(folder)
+    groups = simhash_groups(rows, "__row", words_per_shingle=4, distance=4).withColumnRenamed("doc_id", "__row")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "__row")).alias("first")
+    ids = rows.select("__row", "doc_id")
+    kept = groups.select("__row", "component_id").join(ids, "__row").groupBy("component_id").agg(first)
+    return rows.join(kept.select("first.__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
