@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Rows of labelled documents that a classifier is fitted on, at most.
+# Labelled documents that a classifier is fitted on, at most.
 FIT_ROWS = 20_000
 
 FEATURES = (
@@ -107,6 +107,15 @@ def in_fold(doc_id: Column, fold: int = 2, folds: int = 4) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
+def _drawn_features(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
+    """(good, features) of the documents in `sample` (id, good), one row for each row of it at most."""
+    # The sample is bounded, so it can be broadcast and no text is shuffled.
+    met = docs.join(F.broadcast(sample), docs[id_col] == sample["id"]).select("id", "good", text_features(docs[text_col]).alias("x"))
+    drawn = met.groupBy("id", "good").agg(F.min("x").alias("x")).toArrow().sort_by([("id", "ascending"), ("good", "ascending")])
+    good = drawn["good"].to_numpy().astype(bool)
+    return good, drawn["x"].combine_chunks().flatten().to_numpy().reshape(len(good), len(FEATURES))
+
+
 def train_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", rows: int = FIT_ROWS, seed: int = 7,
@@ -115,19 +124,16 @@ def train_quality(
 
     Documents labelled 1 are the trusted good texts. The unlabelled set is the whole sample with
     its labels put aside. The class prior is the share of label 1 among all rows of `labels`.
-    Rows without an id or a label are left out. With no good texts, or no others, every text
-    gets the prior as its score (1 if there are no labels at all).
+    Rows without an id or a label are left out; of documents that share an id, one counts. With no
+    good texts, or no others, every text gets the prior as its score (1 if there are no labels at all).
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("good")
     )
     prior = known.agg(F.avg("good")).first()[0]
     prior = 1.0 if prior is None else prior
-    # The sample has at most `rows` rows, so it can be broadcast and no text is shuffled.
-    sample = F.broadcast(known.orderBy(F.xxhash64("id", F.lit(seed)), "id", "good").limit(rows))
-    drawn = docs.join(sample, docs[id_col] == sample["id"]).select("good", text_features(docs[text_col]).alias("x")).toArrow()
-    good = drawn["good"].to_numpy().astype(bool)
-    x = drawn["x"].combine_chunks().flatten().to_numpy().reshape(len(good), len(FEATURES))
+    order = F.xxhash64("id", F.lit(seed))
+    good, x = _drawn_features(docs, known.orderBy(order, "id", "good").limit(rows), id_col, text_col)
     if not 0 < prior < 1 or not good.any():
         odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
         return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.append(np.zeros(2 * len(FEATURES)), odds))

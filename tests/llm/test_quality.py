@@ -41,6 +41,14 @@ def test_risk_fit_finds_the_bad_among_unlabelled_texts():
     assert (model.score(good) > 0.7).mean() > 0.97 and (model.score(bad) < 0.7).mean() > 0.97
 
 
+def test_documents_under_one_id_count_once(spark):
+    rows = [(i, t) for i, t, _ in made_texts(60)]
+    docs = spark.createDataFrame(rows + [rows[0]] * 500, "doc_id long, text string")
+    labels = spark.createDataFrame([(i, i % 2) for i in range(60)], "doc_id long, quality int")
+    once = train_quality(docs.dropDuplicates(), labels)
+    assert np.allclose(train_quality(docs, labels).weights, once.weights)
+
+
 def test_odd_rows(spark):
     assert features(None) == features("") == [0.0] * len(FEATURES)
     assert np.isfinite([features(t) for t in (" ", "\n", "x", "é" * 3_000_000)]).all()
