@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Labelled documents that a classifier is fitted on, at most.
+# Documents that a classifier is fitted on, at most: labelled ones, and as many without a label.
 FIT_ROWS = 20_000
 
 FEATURES = (
@@ -102,6 +102,21 @@ def fit_positive_unlabelled(
     return QualityModel(mean, scale, w)
 
 
+def estimate_prior(good: np.ndarray, unlabelled: np.ndarray) -> float:
+    """The share of good texts among unlabelled ones.
+
+    A score that tells the two sets apart is learned on half of each. On the other halves, the share
+    of unlabelled texts above a score, by that of good ones, comes closest to the share looked for
+    where hardly any bad text is left; the bound that sampling errors allow picks that score.
+    """
+    model = fit_positive_unlabelled(good[::2], unlabelled[::2], 0.5)
+    g, u = (np.sort(model.score(x[1::2] if len(x) > 1 else x)) for x in (good, unlabelled))
+    above_g, above_u = 1 - np.arange(len(g)) / len(g), 1 - np.searchsorted(u, g) / len(u)
+    error = np.sqrt(np.log(40) / 2 / len(g)) + np.sqrt(np.log(40) / 2 / len(u))
+    at = np.argmin((above_u + error) / above_g)
+    return float(np.clip(above_u[at] / above_g[at], 1e-3, 1 - 1e-3))
+
+
 def in_fold(doc_id: Column, fold: int = 2, folds: int = 4) -> Column:
     """True for the documents of one fold, by the CRC-32 of their id as text."""
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
@@ -122,10 +137,12 @@ def train_quality(
 ) -> QualityModel:
     """Fit on a sample of `rows` labelled documents, drawn by a seeded hash of their ids.
 
-    Documents labelled 1 are the trusted good texts. The unlabelled set is the whole sample with
-    its labels put aside. The class prior is the share of label 1 among all rows of `labels`.
-    Rows without an id or a label are left out; of documents that share an id, one counts. With no
-    good texts, or no others, every text gets the prior as its score (1 if there are no labels at all).
+    Documents labelled 1 are the trusted good texts. If others are labelled too, the unlabelled set
+    is the whole sample with its labels put aside, and the class prior is the share of label 1 among
+    all rows of `labels`. If only good texts are labelled, the unlabelled set is a sample of `rows`
+    documents without a label, and the prior is estimated (see `estimate_prior`). Rows without an id
+    or a label are left out; of documents that share an id, one counts. With no good texts, or none
+    to hold against them, every text gets the prior as its score (1 if there are no labels at all).
     """
     known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
         F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("good")
@@ -134,6 +151,12 @@ def train_quality(
     prior = 1.0 if prior is None else prior
     order = F.xxhash64("id", F.lit(seed))
     good, x = _drawn_features(docs, known.orderBy(order, "id", "good").limit(rows), id_col, text_col)
+    if prior == 1 and good.any():
+        ids = docs.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
+        others = ids.join(known, "id", "left_anti").orderBy(order, "id").limit(rows).withColumn("good", F.lit(0))
+        _, unlabelled = _drawn_features(docs, others, id_col, text_col)
+        if len(unlabelled):
+            return fit_positive_unlabelled(x, unlabelled, estimate_prior(x, unlabelled))
     if not 0 < prior < 1 or not good.any():
         odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
         return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.append(np.zeros(2 * len(FEATURES)), odds))

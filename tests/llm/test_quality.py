@@ -3,7 +3,7 @@ import random
 import numpy as np
 from pyspark.sql import functions as F
 
-from folio.llm.quality import FEATURES, features, fit_positive_unlabelled, in_fold, quality_score, train_quality
+from folio.llm.quality import FEATURES, estimate_prior, features, fit_positive_unlabelled, in_fold, quality_score, train_quality
 
 
 def made_texts(n, seed=1):
@@ -41,6 +41,22 @@ def test_risk_fit_finds_the_bad_among_unlabelled_texts():
     assert (model.score(good) > 0.7).mean() > 0.97 and (model.score(bad) < 0.7).mean() > 0.97
 
 
+def test_good_labels_alone_are_enough(spark):
+    rows = made_texts(2000)
+    docs = spark.createDataFrame([(i, t) for i, t, _ in rows], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, 1) for i, _, q in rows[:800] if q], "doc_id long, quality int")
+    scored = docs.filter("doc_id >= 800").select("doc_id", quality_score(F.col("text"), train_quality(docs, labels)).alias("score")).collect()
+    assert np.mean([(r.score >= 0.7) == bool(rows[r.doc_id][2]) for r in scored]) > 0.95
+
+
+def test_prior_of_unlabelled_texts():
+    rng = np.random.default_rng(0)
+    for share in (0.2, 0.5, 0.9):
+        n = int(4000 * share)
+        mixed = rng.permutation(np.concatenate([rng.normal(1, 0.5, (n, 2)), rng.normal(-2, 0.5, (4000 - n, 2))]))
+        assert abs(estimate_prior(rng.normal(1, 0.5, (2000, 2)), mixed) - share) < 0.06
+
+
 def test_documents_under_one_id_count_once(spark):
     rows = [(i, t) for i, t, _ in made_texts(60)]
     docs = spark.createDataFrame(rows + [rows[0]] * 500, "doc_id long, text string")
