@@ -79,11 +79,11 @@ todo AS (
     WHERE c.deleted_at IS NULL AND c.account_id = m.account_id AND c.path = m.path)
 ),
 inserted AS (
-  SELECT {folder_id_sql('t.account_id', 't.path', f"'{iso_text(RUN_TS)}/' || coalesce(g.last, '')")} AS id, t.account_id,
+  SELECT {folder_id_sql('t.account_id', 't.path', f"'{iso_text(RUN_TS)}/' || coalesce(CAST(g.held AS VARCHAR), '')")} AS id, t.account_id,
          {basename_sql('t.path')} AS name, t.path, CAST(NULL AS VARCHAR) AS parent_id,
          CAST(NULL AS TIMESTAMPTZ) AS deleted_at
-  FROM todo t LEFT JOIN (SELECT account_id, path, max(id) AS last FROM catalog_folders
-                         GROUP BY ALL) g USING (account_id, path)
+  FROM todo t LEFT JOIN (SELECT account_id, path, bit_xor(CAST('0x' || left(md5(id), 15) AS BIGINT)) AS held
+                         FROM catalog_folders GROUP BY ALL) g USING (account_id, path)
 )"""
 
 INSERT_CATALOG_FOLDERS_SQL = "WITH " + _INSERTED_CTE + " SELECT * FROM inserted"
@@ -123,8 +123,7 @@ BACKFILL_FOLDERS_SQL = (
 
 
 def link_parents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    out, report = hier.link_parents(table(spark, tables_dir, "catalog_folders"), keep_flags=True,
-                                      run_ts=RUN_TS)
+    out, _ = hier.link_parents(table(spark, tables_dir, "catalog_folders"), keep_flags=True)
     ws = scratch(spark, "link_parents")
     flagged = ws.write(out, "catalog_folders")
     ws.write(flagged.agg(F.count_if("_wired").alias("links_wired")), "report")
@@ -284,7 +283,8 @@ def account_backfill(spark: SparkSession, tables_dir: str, account_id: str | Non
     if a is None:  # an empty catalog has no account to work on
         return d.select("id", "document_id", "account_id", "folder_id").limit(0)
     ws = scratch(spark, "account_backfill")
-    folders, _, _ = hier.backfill_folders(sf, acc, cf, a, run_ts=RUN_TS)
+    # Under the time of this very call, so folders rebuilt after a rollback get new ids.
+    folders, _, _ = hier.backfill_folders(sf, acc, cf, a)
     folders = ws.write(folders, "catalog_folders")
     placed, _ = hier.backfill_documents(d, st, folders, a)
     placed = ws.write(placed, "catalog_documents")

@@ -92,7 +92,7 @@ def copy_source_files(spark: SparkSession, tables_dir: str, sources: DataFrame,
     staged = table(spark, tables_dir, "staged_files")
     ws = scratch(spark, "copy_source_files")
     outcomes = ws.write(copy_whole_files(staged, sources, FileStore(destination)), "copy_outcomes")
-    ws.write(staging.apply_copy_outcomes(staged, outcomes), "staged_files")
+    ws.write(staging.apply_copy_outcomes(staged, staging.missing_first(outcomes, sources)), "staged_files")
     return outcomes.select("document_id", "object_key", "outcome", "bytes", "sha256", "mime")
 
 
@@ -145,6 +145,7 @@ WHERE s.processed OR b.status IS NULL OR b.status <> 404
 def replicate_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Copy pending files, then mark copies, drop source 404s and keep other failures pending."""
     ws, staged, outcomes = _replicate(spark, tables_dir, "replicate_files")
+    outcomes = staging.missing_first(outcomes, table(spark, tables_dir, "source_blobs"))
     return ws.write(staging.apply_copy_outcomes(staged, outcomes), "staged_files")
 
 

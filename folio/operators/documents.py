@@ -89,7 +89,7 @@ def propagate_match_group(documents: DataFrame, accounts: DataFrame, keep_flags:
     """Fill a NULL match group from the document's account (all rows, deleted included).
 
     Returns (next documents, report with `matched` and `changed`). With
-    keep_flags the documents keep the per-row flags `_matched` and `_changed`.
+    keep_flags the documents keep the per-row flags `_matched` and `_changed`, and those they came with.
     """
     groups = accounts.groupBy(F.col("id").alias("account_id")).agg(
         F.first("match_group_id").alias("_group")
@@ -102,6 +102,7 @@ def propagate_match_group(documents: DataFrame, accounts: DataFrame, keep_flags:
             if c == "match_group_id" else F.col(c)
             for c in DOC_COLUMNS
         ],
+        *[c for c in documents.columns if c.startswith("_")],
         cond.alias("_matched"),
         (cond & F.col("_group").isNotNull()).alias("_changed"),
     )
@@ -135,16 +136,13 @@ def enqueue_documents(documents: DataFrame, staged_files: DataFrame, run_ts: dt.
                       priority: int = 2, keep_flags: bool = False) -> tuple[DataFrame, DataFrame]:
     """Queue eligible synced documents once: enqueued_at = run time, priority set.
 
-    Returns (next documents, report with `enqueued`).
+    Only documents that may be queued meet the staged keys; the rest, nearly the whole catalog,
+    pass through without a shuffle. Returns (next documents, report with `enqueued`).
     """
-    keys = staged_files.select(F.col("document_id").alias("_key"), F.lit(True).alias("_staged")).distinct()
-    may = F.coalesce(enqueue_eligible_flag() & F.col("document_id").isNotNull(), F.lit(False))
-    # Rows that can't be queued join on keys of their own, so those without a document_id don't pile up.
-    key = F.when(may, F.col("document_id")).otherwise(F.concat(F.lit("no file of "), "id"))
-    j = documents.join(keys, key == F.col("_key"), "left")
-    go = may & F.col("_staged").isNotNull()
-    carried = [c for c in documents.columns if c.startswith("_")]
-    out = j.select(
+    keys = staged_files.select("document_id", F.lit(True).alias("_staged")).distinct()
+    may = enqueue_eligible_flag() & F.col("document_id").isNotNull()
+    go = F.col("_staged").isNotNull()
+    queued = documents.filter(may).join(keys, "document_id", "left").select(
         *[
             F.when(go, F.lit(run_ts).cast("timestamp")).otherwise(F.col(c)).alias(c)
             if c == "enqueued_at"
@@ -153,9 +151,9 @@ def enqueue_documents(documents: DataFrame, staged_files: DataFrame, run_ts: dt.
             else F.col(c)
             for c in DOC_COLUMNS
         ],
-        *carried,
         go.alias("_go"),
     )
+    out = queued.unionByName(documents.filter(~may).select(*DOC_COLUMNS, F.lit(False).alias("_go")))
     report = flag_counts(out, {"enqueued": "_go"})
     return (out if keep_flags else out.select(*DOC_COLUMNS)), report
 

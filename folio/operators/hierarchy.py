@@ -69,19 +69,21 @@ def insert_catalog_folders(staged_folders: DataFrame, accounts: DataFrame,
                            segments: int = 2, run_ts: dt.datetime | None = None) -> DataFrame:
     """New catalog folder rows: one per (account, relative path) no live row holds.
 
-    A new id depends on the run's time and on the greatest id that the catalog
-    holds at the key, so neither a soft-deleted nor a purged row's id comes back.
+    A new id depends on the run's time and on the ids that the catalog holds at
+    the key, so neither a soft-deleted nor a purged row's id comes back.
     """
     keys = ["account_id", "path"]
     m = folder_matches(staged_folders, accounts, account_id).select(
         "account_id", relative_path(F.col("folder_path"), segments).alias("path")
     ).filter(F.col("path") != "").distinct()
-    # One aggregate over the catalog tells whether a live row holds each key.
+    # One aggregate over the catalog tells whether a live row holds each key. The ids are folded into
+    # a number, as Spark would sort the whole catalog to aggregate text.
+    folded = F.bit_xor(F.conv(F.substring(F.md5("id"), 1, 15), 16, 10).cast("long"))
     held = catalog_folders.groupBy(*keys).agg(
-        F.max("id").alias("_last"), F.count_if(F.col("deleted_at").isNull()).alias("_live")
+        folded.alias("_held"), F.count_if(F.col("deleted_at").isNull()).alias("_live")
     )
     todo = m.join(held, keys, "left").filter(F.coalesce("_live", F.lit(0)) == 0)
-    generation = F.concat(F.lit(f"{iso_text(run_ts or dt.datetime.now(UTC))}/"), F.coalesce("_last", F.lit("")))
+    generation = F.concat(F.lit(f"{iso_text(run_ts or dt.datetime.now(UTC))}/"), F.coalesce(F.col("_held").cast("string"), F.lit("")))
     return todo.select(
         folder_id_for("account_id", "path", generation).alias("id"),
         "account_id",

@@ -193,6 +193,16 @@ def objects_to_write(plan: DataFrame, staged: DataFrame, blobs: DataFrame) -> Da
     )
 
 
+def missing_first(outcomes: DataFrame, blobs: DataFrame) -> DataFrame:
+    """`outcomes`, with every file that the source reports gone as 'not_found'.
+
+    A copy outcome names the refused key first; for staging it counts that the file is gone.
+    """
+    gone = blobs.filter("status = 404").select("document_id", F.lit(True).alias("_gone"))
+    outcome = F.when(F.col("_gone"), F.lit("not_found")).otherwise(F.col("outcome"))
+    return outcomes.join(gone, "document_id", "left").withColumn("outcome", outcome).drop("_gone")
+
+
 def apply_copy_outcomes(staged: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Next staged_files: ok rows marked processed with the detected MIME, not-found
     rows deleted, every other row unchanged.

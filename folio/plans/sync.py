@@ -188,7 +188,8 @@ class _Run:
 
         out = self.commit("replicate_files/outcomes", outcomes, None if whole else COPY_OUTCOMES)
         self.current["staged_files"] = self.commit(
-            "replicate_files/staged_files", lambda: staging.apply_copy_outcomes(st, out),
+            "replicate_files/staged_files",
+            lambda: staging.apply_copy_outcomes(st, staging.missing_first(out, blobs)),
             STAGED_FILES,
         )
         self.done("replicate_files")
@@ -248,16 +249,16 @@ class _Run:
             found = assigned.filter(F.col("folder_id").isNotNull()).select(
                 "id", F.col("folder_id").alias("_fid")
             )
-            placed = d.filter(touch).join(found, "id", "left").select(*[
+            queued, _ = docs.enqueue_documents(d.filter(touch), st, c.ts, c.priority, keep_flags=True)
+            placed = queued.join(found, "id", "left").select(*[
                 F.coalesce("folder_id", "_fid").alias(x) if x == "folder_id" else F.col(x)
-                for x in docs.DOC_COLUMNS
+                for x in queued.columns
             ])
             grouped, _ = docs.propagate_match_group(placed, acc, keep_flags=True)
-            queued, _ = docs.enqueue_documents(grouped, st, c.ts, c.priority, keep_flags=True)
             rest = d.filter(~touch).select(
                 *docs.DOC_COLUMNS, *[F.lit(False).alias(f) for f in ("_matched", "_changed", "_go")]
             )
-            return queued.unionByName(rest)
+            return grouped.unionByName(rest)
 
         self.done("propagate_groups")
         flagged = self.commit("enrich/catalog_documents", build)

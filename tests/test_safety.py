@@ -11,8 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from folio.config import SyncConfig
-from folio.jobs import discovery, hierarchy, runs, streams
-from folio.jobs.common import RUN_TS
+from folio.jobs import discovery, hierarchy, replication, runs, streams
+from folio.jobs.common import RUN_TS, busiest_account
 from folio.operators import hierarchy as hier
 from folio.operators import staging
 from folio.plans.sync import publish, run_sync
@@ -137,3 +137,31 @@ def test_no_account_is_not_all_accounts(spark, small, tmp_dir):
     documents = read_table(spark, small, "catalog_documents")
     assert bag(hierarchy.rollback_account(spark, small, "").collect()) == bag(documents.collect())
     assert discovery.tree_walk(spark, small).count() > 0
+
+
+def test_missing_file_with_a_refused_key_leaves_staging(spark, tmp_dir):
+    at = dt.datetime(2024, 1, 1, tzinfo=UTC)
+    write_tables(spark, tmp_dir, {
+        "staged_files": [
+            (i, name, "Clients/A", 1, None, at, at, False) for i, name in [("1", "../x"), ("2", "../y"), ("3", "z")]
+        ],
+        "source_blobs": [("1", 404, None), ("2", 200, b"%PDF"), ("3", 404, None)],
+    })
+    left = replication.replicate_files(spark, tmp_dir).collect()
+    assert [(r.document_id, r.processed) for r in left] == [("2", False)]
+
+
+def test_folders_rebuilt_after_a_rollback_get_new_ids(spark, small, tmp_dir):
+    for name in ("staged_files", "staged_folders", "accounts"):
+        shutil.copytree(f"{small}/{name}.parquet", f"{tmp_dir}/{name}.parquet")
+    account = busiest_account(read_table(spark, small, "catalog_folders"))
+    read_table(spark, small, "catalog_folders").filter(F.col("account_id") != account).write.parquet(
+        f"{tmp_dir}/catalog_folders.parquet"
+    )
+    hierarchy.rollback_account(spark, small, account).write.parquet(f"{tmp_dir}/catalog_documents.parquet")
+    runs = [
+        {r.id: r.folder_id for r in hierarchy.account_backfill(spark, tmp_dir, account).collect() if r.folder_id}
+        for _ in range(2)
+    ]
+    assert runs[0].keys() == runs[1].keys() and runs[0]
+    assert not set(runs[0].values()) & set(runs[1].values())
