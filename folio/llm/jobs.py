@@ -15,8 +15,11 @@ from folio.llm.contamination import find_contamination
 from folio.llm.embeddings import embedding_groups
 from folio.llm.html_text import extract_text
 from folio.llm.mixing import listed_groups, mix_sources
+from folio.llm.periodic import collapsed, periodic_runs
+from folio.llm.pieces import decode, encode
 from folio.llm.pii import pseudonymise
 from folio.llm.quality import in_fold, quality_score, train_quality
+from folio.llm.search import best_documents
 from folio.llm.simhash import simhash_groups
 from folio.llm.tokens import token_counts
 
@@ -97,6 +100,41 @@ def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return mixture(table(spark, tables_dir, "documents")).select("doc_id", "lang", "source", "epoch")
 
 
+def repeating_documents(docs: DataFrame) -> DataFrame:
+    """The longest periodic run of each document, with digests of all its runs and of its text without them."""
+    found = periodic_runs(docs.select("doc_id", "text"))
+    # The longest run; of equal ones the first, then the one with the smallest period.
+    longest = F.array_max(F.transform("runs", lambda r: F.struct(
+        r["length"].alias("length"), (-r["start"]).alias("before"), (-r["period"]).alias("shorter")
+    )))
+    lines = F.transform("runs", lambda r: F.concat_ws(",", r["start"], r["length"], r["period"]))
+    listed = F.concat(F.array_join(lines, "\n"), F.when(F.size("runs") > 0, F.lit("\n")).otherwise(""))
+    top = F.col("longest")
+    return found.withColumn("longest", longest).select(
+        "doc_id", F.size("runs").cast("long").alias("n_runs"), (-top["before"]).alias("start"),
+        top["length"].alias("length"), (-top["shorter"]).alias("period"),
+        F.expr("1000 * longest.length div -longest.shorter").alias("exponent_milli"),
+        F.sha2(listed, 256).alias("runs_sha256"),
+        F.sha2(collapsed(F.col("text"), F.col("runs")), 256).alias("collapsed_sha256"),
+    )
+
+
+def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digests of every document's token ids, and of the text that they decode to."""
+    path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+    found = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    return found.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2(decode(F.col("ids"), path), 256).alias("decoded_sha256"),
+    )
+
+
+def searched_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that match each benchmark item best."""
+    return best_documents(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), 50)
+
+
 def mixture(docs: DataFrame, epochs: int = 4) -> DataFrame:
     levels = {
         "domain": listed_groups(F.col("source"), DOMAINS, "web"), "lang": F.col("lang"), "source": F.col("source"),
