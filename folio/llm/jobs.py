@@ -122,7 +122,7 @@ def repeating_documents(docs: DataFrame) -> DataFrame:
 def encoded_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digests of every document's token ids, and of the text that they decode to."""
     path = os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
-    found = encode(table(spark, tables_dir, "documents").select("doc_id", "text"), path)
+    found = table(spark, tables_dir, "documents").select("doc_id", encode(F.col("text"), path).alias("ids"))
     return found.select(
         "doc_id", F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),

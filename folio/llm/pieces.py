@@ -2,7 +2,8 @@
 
 Where no piece of a model runs from one word into the next white space marker, a word's ids never
 depend on its neighbours. Then each distinct word, with the markers before it, is segmented once,
-and a text's ids are those of its words, joined by position.
+and a text's ids are those of its words, joined by position. Each task keeps a table of its own, so
+nothing is shuffled.
 """
 
 from __future__ import annotations
@@ -13,24 +14,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from folio.llm.tables import as_rows, with_rows
-from folio.operators.tree import checkpointed
 
 # The white space marker.
 MARK = "▁"
-# Texts are joined with their words in blocks of about this many bytes, each held by one task.
-BLOCK_BYTES = 8_000_000
-# Words segmented in one call.
-CALL = 10_000
+# A task's table starts anew once it holds this many words.
+TABLE_WORDS = 1_000_000
+# Texts encoded at once hold about this many characters.
+GROUP_CHARS = 4_000_000
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
+_IDS = pa.list_(pa.int32())
 
 
-class Pieces:
-    """A model and the way it lets texts be cut into chunks."""
+class WordTable:
+    """The ids of the distinct words met so far."""
 
     def __init__(self, model: bytes):
         self.processor = p = sentencepiece.SentencePieceProcessor(model_proto=model)
@@ -39,129 +37,79 @@ class Pieces:
             p.normalize("a b") == f"{MARK}a{MARK}b" and p.piece_to_id(MARK) != p.unk_id()
             and all(MARK not in piece.lstrip(MARK) for piece in pieces)
         )
+        self._clear()
 
-    def chunks(self, texts: list[str | None]) -> list[list[str]]:
-        """The marked words of each text; the text itself if this model's pieces can cross markers."""
-        texts = [t or "" for t in texts]
-        if not self.by_word:
-            return [[t] for t in texts]
-        return [_CHUNK.findall(t) for t in self.processor.normalize(texts)]
+    def _clear(self) -> None:
+        self.place: dict[str, int] = {}
+        self.starts, self.ids = np.zeros(1, np.int64), np.empty(0, np.int32)
 
-    def encode(self, chunks: list[str]) -> list[list[int]]:
-        """The ids of each chunk."""
-        if not self.by_word:
-            return self.processor.encode(chunks, num_threads=1)
+    def _segment(self, words: list[str]) -> None:
         # The model puts the first marker back, but before nothing it puts none.
-        ids = self.processor.encode([c[1:].replace(MARK, " ") for c in chunks], num_threads=1)
-        return [i or [self.processor.piece_to_id(MARK)] for i in ids]
-
-
-def _shared(spark: SparkSession, model_path: str):
+        found = self.processor.encode([w[1:].replace(MARK, " ") for w in words], num_threads=1)
+        found = [ids or [self.processor.piece_to_id(MARK)] for ids in found]
+        self.place.update(zip(words, range(len(self.place), len(self.place) + len(words))))
+        ends = self.starts[-1] + np.cumsum([len(ids) for ids in found], dtype=np.int64)
+        self.starts = np.concatenate((self.starts, ends))
+        self.ids = np.concatenate((self.ids, np.fromiter((i for ids in found for i in ids), np.int32)))
+
+    def encode(self, texts: list[str]) -> pa.Array:
+        """The ids of each text."""
+        if not self.by_word:
+            return pa.array(self.processor.encode(texts, num_threads=1), _IDS)
+        if len(self.place) > TABLE_WORDS:
+            self._clear()
+        cut = [_CHUNK.findall(t) for t in self.processor.normalize(texts)] if texts else []
+        missing = list({w for words in cut for w in words if w not in self.place})
+        if missing:
+            self._segment(missing)
+        words = np.fromiter((self.place[w] for words in cut for w in words), np.int64)
+        starts = self.starts[words]
+        sizes = self.starts[words + 1] - starts
+        ends = np.concatenate(([0], np.cumsum(sizes)))
+        # The place of each output id: its word's first id, and how far it is behind the word's start.
+        source = np.repeat(starts - ends[:-1], sizes) + np.arange(ends[-1])
+        bounds = ends[np.concatenate(([0], np.cumsum([len(words) for words in cut], dtype=np.int64)))]
+        return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), pa.array(self.ids[source]))
+
+
+def _groups(texts: pa.Array) -> Iterator[list[str]]:
+    group: list[str] = []
+    held = 0
+    for text in texts:
+        group.append(text.as_py() or "")
+        held += len(group[-1])
+        if held >= GROUP_CHARS:
+            yield group
+            group, held = [], 0
+    yield group
+
+
+def _shared(model_path: str):
     with open(model_path, "rb") as f:
-        return spark.sparkContext.broadcast(f.read())
-
-
-def _block(size: Column) -> Column:
-    """A number for each block of rows that lie together and hold about BLOCK_BYTES."""
-
-    def number(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        held = 0
-        for batch in batches:
-            ends = held + np.cumsum(batch.to_numpy(zero_copy_only=False))
-            held = int(ends[-1]) if len(ends) else held
-            yield pa.array(ends // BLOCK_BYTES, pa.int64())
-
-    number.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
-    return F.struct(F.spark_partition_id().alias("part"), F.arrow_udf(number, "long")(size).alias("no"))
+        return SparkSession.active().sparkContext.broadcast(f.read())
 
 
-def _words_of_blocks(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces, block, words = Pieces(model.value), None, set()
+def encode(text: Column, model_path: str) -> Column:
+    """The ids of a text as the sentencepiece library gives them, in order.
 
-        def found():
-            return pa.RecordBatch.from_pydict({"block": pa.array([block] * len(words), _BLOCK), "chunk": list(words)})
+    No begin or end ids are added and nothing is sampled. Null and empty texts give an empty array.
+    The model file is read here and sent to the executors. If its pieces can cross markers, texts
+    are encoded whole.
+    """
+    model = _shared(model_path)
 
+    def ids(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        table = WordTable(model.value)
         for batch in batches:
-            blocks = batch.column("block").to_pylist()
-            for at, chunks in zip(blocks, pieces.chunks(batch.column("text").to_pylist())):
-                if at != block and words:
-                    yield found()
-                    words = set()
-                block = at
-                words.update(chunks)
-        if words:
-            yield found()
-
-    return run
-
+            yield pa.concat_arrays([table.encode(group) for group in _groups(batch)])
 
-_BLOCK = pa.struct([("part", pa.int32()), ("no", pa.int64())])
-
-
-def _segment(model):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = Pieces(model.value)
-        for batch in batches:
-            for at in range(0, batch.num_rows, CALL):
-                chunks = batch.column("chunk").slice(at, CALL)
-                ids = pa.array(pieces.encode(chunks.to_pylist()), pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_pydict({"chunk": chunks, "ids": ids})
-
-    return run
-
-
-def _join_by_position(model):
-    def run(texts: pa.Table, table: pa.Table) -> pa.Table:
-        pieces = Pieces(model.value)
-        place = {c: i for i, c in enumerate(table.column("chunk").to_pylist())}
-        cut = pieces.chunks(texts.column("text").to_pylist())
-        # A rerun task can deal texts to other blocks; words that its table lacks are segmented here.
-        missing = list({c for chunks in cut for c in chunks if c not in place})
-        place.update(zip(missing, range(len(place), len(place) + len(missing))))
-        known = pa.concat_arrays(table.column("ids").chunks or [pa.array([], pa.list_(pa.int32()))])
-        ids = pa.concat_arrays([known, pa.array(pieces.encode(missing), known.type)])
-        starts, flat = ids.offsets.to_numpy(), ids.values.to_numpy(zero_copy_only=False)
-        words = np.fromiter((place[c] for chunks in cut for c in chunks), np.int64)
-        sizes = np.diff(starts)[words]
-        ends = np.concatenate(([0], np.cumsum(sizes, dtype=np.int64)))
-        # Each output id's place: its word's first id, and how far it is behind the word's start.
-        source = np.repeat(starts[words] - ends[:-1], sizes) + np.arange(ends[-1])
-        bounds = ends[np.concatenate(([0], np.cumsum([len(c) for c in cut], dtype=np.int64)))]
-        joined = pa.LargeListArray.from_arrays(bounds, pa.array(flat[source], pa.int32()))
-        return pa.table({"row": texts.column("row"), "ids": joined.cast(pa.list_(pa.int32()))})
-
-    return run
-
-
-def encode(docs: DataFrame, model_path: str, text_col: str = "text") -> DataFrame:
-    """`docs` with `ids`: each text's ids as the sentencepiece library gives them, in order.
-
-    No begin or end ids are added and nothing is sampled. A null or empty text gives an empty
-    array. Every row is kept, repeated ones too; a column `ids` already in `docs` is replaced.
-    """
-    spark = docs.sparkSession
-    model = _shared(spark, model_path)
-    text = F.col(text_col)
-    dealt = docs.select(
-        as_rows(docs, "ids"), text.alias("text"),
-        _block(F.coalesce(F.octet_length(text), F.lit(0)).cast("long")).alias("block"),
-    )
-    block = "block struct<part:int,no:long>"
-    words = checkpointed(
-        dealt.select("block", "text").mapInArrow(_words_of_blocks(model), f"{block}, chunk string")
-    )
-    table = words.select("chunk").distinct().mapInArrow(_segment(model), "chunk string, ids array<int>")
-    schema = T.StructType([dealt.schema["row"], T.StructField("ids", T.ArrayType(T.IntegerType()))])
-    joined = dealt.groupBy("block").cogroup(words.join(table, "chunk").groupBy("block")).applyInArrow(
-        _join_by_position(model), schema
-    )
-    return with_rows(joined, "ids")
+    ids.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
+    return F.arrow_udf(ids, "array<int>")(text)
 
 
 def decode(ids: Column, model_path: str) -> Column:
     """The text that the sentencepiece library makes of an array of ids; null and empty give ''."""
-    model = _shared(SparkSession.active(), model_path)
+    model = _shared(model_path)
 
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
