@@ -26,7 +26,7 @@ MIN_WORDS = 6
 # one octave more, in tiles twice as long.
 TILE = 32_768
 # Texts solved together hold about this many words.
-GROUP_WORDS = 1_000_000
+GROUP_WORDS = 500_000
 # Copies of a text are spread over this many keys when its runs are joined to them.
 SALTS = 16
 

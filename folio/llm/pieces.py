@@ -13,6 +13,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import sentencepiece
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
@@ -20,9 +21,9 @@ from pyspark.sql import functions as F
 # The white space marker.
 MARK = "▁"
 # A task's table starts anew once it holds this many words.
-TABLE_WORDS = 1_000_000
-# Texts encoded at once hold about this many characters.
-GROUP_CHARS = 4_000_000
+TABLE_WORDS = 500_000
+# Texts encoded at once hold about this many characters, and those decoded at once this many ids.
+GROUP = 1_000_000
 _CHUNK = re.compile(f"{MARK}+[^{MARK}]*")
 _IDS = pa.list_(pa.int32())
 
@@ -78,7 +79,7 @@ def _groups(texts: pa.Array) -> Iterator[list[str]]:
     for text in texts:
         group.append(text.as_py() or "")
         held += len(group[-1])
-        if held >= GROUP_CHARS:
+        if held >= GROUP:
             yield group
             group, held = [], 0
     yield group
@@ -114,8 +115,14 @@ def decode(ids: Column, model_path: str) -> Column:
     def texts(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         processor = sentencepiece.SentencePieceProcessor(model_proto=model.value)
         for batch in batches:
-            lists = [i or [] for i in batch.to_pylist()]
-            yield pa.array(processor.decode(lists, num_threads=1) if lists else [], pa.string())
+            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+            group = np.cumsum(sizes, dtype=np.int64) // GROUP
+            cuts = [0, *(np.flatnonzero(np.diff(group)) + 1).tolist(), len(batch)]
+            back: list[str] = []
+            for start, end in zip(cuts, cuts[1:]):
+                lists = [i or [] for i in batch.slice(start, end - start).to_pylist()]
+                back += processor.decode(lists, num_threads=1) if lists else []
+            yield pa.array(back, pa.string())
 
     texts.__annotations__ = {"batches": Iterator[pa.Array], "return": Iterator[pa.Array]}
     return F.arrow_udf(texts, "string")(ids)

@@ -58,14 +58,17 @@ def _count_terms(queries):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = queries.value.number
         for batch in batches:
-            found = [terms_of(t.as_py()) for t in batch.column("text")]
-            known = [[number[t] for t in terms if t in number] for terms in found]
-            at = np.repeat(np.arange(len(known)), [len(k) for k in known])
+            n, known = [], []
+            for text in batch.column("text"):
+                terms = terms_of(text.as_py())
+                n.append(len(terms))
+                known.append(np.array([number[t] for t in terms if t in number], np.int64))
             width = max(len(number), 1)
-            cells, counts = np.unique(at * width + np.fromiter((t for k in known for t in k), np.int64), return_counts=True)
-            sizes = np.bincount(cells // width, minlength=len(known))
+            at = np.repeat(np.arange(len(n)), [len(k) for k in known]) * width
+            cells, counts = np.unique(at + np.concatenate([*known, np.empty(0, np.int64)]), return_counts=True)
+            sizes = np.bincount(cells // width, minlength=len(n))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "n": pa.array([len(t) for t in found], pa.int64()),
+                "doc_id": batch.column("doc_id"), "n": pa.array(n, pa.int64()),
                 "terms": _lists(cells % width, sizes, pa.int64()), "counts": _lists(counts, sizes, pa.int64()),
             })
 
