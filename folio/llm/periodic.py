@@ -26,7 +26,7 @@ MIN_WORDS = 6
 # one octave more, in tiles twice as long.
 TILE = 32_768
 # Texts solved together hold about this many words.
-GROUP_WORDS = 500_000
+GROUP_WORDS = 200_000
 # Copies of a text are spread over this many keys when its runs are joined to them.
 SALTS = 16
 
@@ -173,9 +173,10 @@ def _text_runs(texts: DataFrame, tile: int) -> DataFrame:
     found = "key binary, period long, start long, stop long"
     # A text of more than one tile has over twice as many bytes. Its tiles are spread over tasks.
     long = F.octet_length("text") > 2 * tile
-    near = texts.filter(~long).mapInArrow(_cut(tile), schema)
-    spread = texts.filter(long).mapInArrow(_cut(tile), schema).repartition("key", "high", "start")
-    fragments = near.mapInArrow(_solve_tiles, found).unionByName(spread.mapInArrow(_solve_tiles, found)).distinct()
+    cut = _cut(tile)
+    near = texts.filter(~long).mapInArrow(lambda batches: _solve_tiles(cut(batches)), found)
+    spread = texts.filter(long).mapInArrow(cut, schema).repartition("key", "high", "start")
+    fragments = near.unionByName(spread.mapInArrow(_solve_tiles, found)).distinct()
     # Fragments that overlap or touch belong to one stretch.
     before = Window.partitionBy("key", "period").orderBy("start", "stop")
     reached = F.max("stop").over(before.rowsBetween(Window.unboundedPreceding, -1))

@@ -23,7 +23,7 @@ from folio.operators.tree import checkpointed
 
 # Queries are searched in blocks of about this many bytes; only one block at a time is on the driver.
 BLOCK_BYTES = 4_000_000
-# The longest vectors, searched first to learn the scores that results must reach.
+# About this many of the longest vectors are searched first, to learn the scores that results must reach.
 HEAD = 10_000
 # The query terms whose impacts bound a document before it is scored.
 FOCUS = 8
@@ -170,11 +170,13 @@ def _search_block(docs: DataFrame, rows: list, k: int) -> DataFrame:
     found = "query long, doc_id long, score long"
     order = F.col("length").desc()
     none = share(np.zeros(len(rows), np.int64))
-    head = vectors.orderBy(order).limit(HEAD).coalesce(1).sortWithinPartitions(order)
-    first = head.mapInArrow(_search(asked, weights, none, k), found).groupBy("query").agg(
-        F.count(F.lit(1)).alias("n"), F.min("score").alias("score")
-    ).filter(F.col("n") >= k)
-    reached = {r.query: r.score for r in first.collect()}
+    share_of_head = max(0.0, 1 - HEAD / max(total.docs, 1))
+    least_length = vectors.agg(F.percentile_approx("length", share_of_head)).first()[0] or 0.0
+    head = vectors.filter(F.col("length") >= least_length).sortWithinPartitions(order)
+    first = head.mapInArrow(_search(asked, weights, none, k), found).withColumn("rank", F.row_number().over(
+        Window.partitionBy("query").orderBy(F.col("score").desc())
+    ))
+    reached = {r.query: r.score for r in first.filter(F.col("rank") == k).collect()}
     least = share(np.array([reached.get(key, 0) for key in queries.keys], np.int64))
     return vectors.sortWithinPartitions(order).mapInArrow(_search(asked, weights, least, k), found)
 
