@@ -37,29 +37,38 @@ def split_listing(w: Walk) -> DataFrame:
     )
 
 
-def walked_files(w: Walk, run_ts: dt.datetime) -> DataFrame:
-    """Reached files shaped as pending staged rows stamped with the run time."""
-    return w.items.filter(F.col("type") == "file").select(
+def staged_file_rows(items: DataFrame, exported_at: F.Column) -> DataFrame:
+    """Files with a path, shaped as pending staged rows."""
+    return items.filter("type = 'file' AND path IS NOT NULL").select(
         F.col("id").alias("document_id"),
         F.col("name").alias("filename"),
         F.col("path").alias("folder_path"),
         F.col("size").alias("size_bytes"),
         "content_type",
         parse_timestamp(F.col("modified_at")).alias("modified_at"),
-        F.lit(run_ts).cast("timestamp").alias("exported_at"),
+        exported_at.cast("timestamp").alias("exported_at"),
         F.lit(False).alias("processed"),
     )
 
 
-def walked_folders(w: Walk, run_ts: dt.datetime) -> DataFrame:
-    return w.items.filter(F.col("type") == "folder").select(
+def staged_folder_rows(items: DataFrame, exported_at: F.Column) -> DataFrame:
+    return items.filter("type = 'folder' AND path IS NOT NULL").select(
         F.col("id").alias("folder_id"),
         F.col("path").alias("folder_path"),
-        F.lit(run_ts).cast("timestamp").alias("exported_at"),
+        exported_at.cast("timestamp").alias("exported_at"),
         F.lit(False).alias("processed"),
     )
 
 
+def walked_files(w: Walk, run_ts: dt.datetime) -> DataFrame:
+    """Reached files stamped with the run time."""
+    return staged_file_rows(w.items, F.lit(run_ts))
+
+
+def walked_folders(w: Walk, run_ts: dt.datetime) -> DataFrame:
+    return staged_folder_rows(w.items, F.lit(run_ts))
+
+
 def stage_new_files(staged: DataFrame, w: Walk, run_ts: dt.datetime) -> DataFrame:
     """Walked files whose id is not yet staged (only the inserted rows)."""
     return walked_files(w, run_ts).join(staged.select("document_id"), "document_id", "left_anti")

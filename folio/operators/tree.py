@@ -71,9 +71,13 @@ def _empty_ids() -> F.Column:
     return F.array().cast("array<string>")
 
 
-def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Walk:
+def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True,
+         anchors: DataFrame | None = None) -> Walk:
     """Every file and folder below `root_id`, each with its materialized path and level.
 
+    `anchors` (id, path) are folders outside `nodes` whose paths are known. Items below them are
+    reached too; their levels and chains start there.
+
     Folder paths are `prefix`, '/', and the names from the top level down
     (names alone for an empty prefix). Only type 'folder' links the tree;
     web links, orphans, cycles and everything below them are dropped.
@@ -82,11 +86,12 @@ def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Wa
     is_folder = (F.col("type") == "folder") & (F.col("id") != root_id)
     first, c = checkpointed_counting(first_rows(nodes) if dedupe else nodes, folders=is_folder)
     folders = first.filter(is_folder).select("id", "parent_id", "name")
-    resolved = spark.createDataFrame(
-        [(root_id, prefix, 0, [], True)],
-        "id string, path string, level int, chain array<string>, is_root boolean",
-    )
-    done = [resolved]
+    tops = spark.createDataFrame([(root_id, prefix)], "id string, path string")
+    if anchors is not None:
+        tops = tops.unionByName(anchors.select("id", "path"))
+    done = [tops.select(
+        "id", "path", F.lit(0).alias("level"), _empty_ids().alias("chain"), F.lit(True).alias("is_root")
+    )]
     pending = folders.select(
         "id", F.col("parent_id").alias("anc"), F.col("name").alias("seg"),
         F.lit(1).alias("hops"), _empty_ids().alias("ids"),
@@ -139,16 +144,13 @@ def walk(nodes: DataFrame, root_id: str, prefix: str, dedupe: bool = True) -> Wa
             folders, "id"
         ).select("id", "parent_id", "name", "path", "level", "chain")
     )
-    anchors = reached.select(
+    parents = reached.select(
         F.col("id").alias("parent_id"), F.col("path").alias("_pp"), F.col("level").alias("_pl"),
         F.concat(F.col("chain"), F.array("id")).alias("_pc"),
-    ).unionByName(
-        spark.createDataFrame(
-            [(root_id, prefix, 0, [])],
-            "parent_id string, _pp string, _pl int, _pc array<string>",
-        )
-    )
-    files = first.filter(F.col("type") == "file").join(anchors, "parent_id").select(
+    ).unionByName(tops.select(
+        F.col("id").alias("parent_id"), F.col("path").alias("_pp"), F.lit(0).alias("_pl"), _empty_ids().alias("_pc")
+    ))
+    files = first.filter(F.col("type") == "file").join(parents, "parent_id").select(
         "id", "parent_id", "type", "name", "size", "modified_at", "content_type",
         F.col("_pp").alias("path"), (F.col("_pl") + 1).alias("level"), F.col("_pc").alias("chain"),
     )

@@ -7,9 +7,9 @@ finds its outputs committed and writes nothing twice.
 
 Deduplication is against the staging table, never against stream state:
 a key purged from staging can come back. There is no watermark: listing
-rows may arrive late, and children may arrive before their parents, so each
-batch folds its rows into a compacted table of first captures (one row per
-id) and walks that whole table again.
+rows may arrive late, and children may arrive before their parents. A folder
+that arrives, or turns out to have been captured earlier under another name or
+parent, gives new paths to everything below it, and only to that.
 """
 
 from __future__ import annotations
@@ -17,18 +17,28 @@ from __future__ import annotations
 import datetime as dt
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from folio import fs
 from folio.config import UTC
 from folio.functions.mime import detect_mime
 from folio.operators.listing import first_rows
-from folio.operators.staging import apply_copy_outcomes, outcome_of, walked_files, walked_folders
-from folio.operators.tree import walk
+from folio.operators.staging import apply_copy_outcomes, outcome_of, staged_file_rows, staged_folder_rows
+from folio.operators.tree import checkpointed, union_all, walk
 from folio.plans.workspace import Workspace
 from folio.schemas import SOURCE_BLOBS, SOURCE_NODES, STAGED_FILES, STAGED_FOLDERS
 
+ITEM = SOURCE_NODES.names
+# An item as of one batch: its first capture, its path if the root reaches it, and when it was staged.
+CHANGES = T.StructType([
+    *SOURCE_NODES.fields, T.StructField("path", T.StringType()), T.StructField("staged_at", T.TimestampType()),
+    T.StructField("batch", T.IntegerType()),
+])
+# The changes of this many batches are merged into one table.
+MERGE_AFTER = 50
+
 
 def _version(b: int) -> str:
     return f"{b:012d}"
@@ -37,6 +47,11 @@ def _version(b: int) -> str:
 class ListingStager:
     """foreachBatch handler staging files and folders from arriving listing rows.
 
+    What is known of the listing is kept as changes: each batch adds a row, with its path, for every
+    item that it brings, corrects or connects. A batch only resolves those items: the ones whose
+    first capture it holds and everything below its folders. All other items keep their paths, and
+    are neither walked nor written again.
+
     base_files / base_folders: the staging tables the stream adds to.
     clock: run time of a batch, asked once per batch id and recorded, so a
     replayed batch stamps the same time.
@@ -54,50 +69,90 @@ class ListingStager:
             self.ws.put_value(name, self.clock(b).astimezone(UTC).isoformat())
         return dt.datetime.fromisoformat(self.ws.get_value(name))
 
-    def _previous(self, kind: str, b: int) -> str | None:
-        for p in range(b - 1, -1, -1):
-            if self.ws.committed(f"{kind}/{_version(p)}") is not None:
-                return f"{kind}/{_version(p)}"
-        return None
+    def _changes(self, before: int | None = None) -> DataFrame | None:
+        """All changes of the batches before `before`; an item's last one holds."""
+        end = "~" if before is None else _version(before)
+        whole = [v for v in _committed_versions(self.ws, "whole") if v < end][-1:]
+        since = [v for v in _committed_versions(self.ws, "changes", after=whole[0] if whole else "") if v < end]
+        names = [f"whole/{v}" for v in whole] + [f"changes/{v}" for v in since]
+        if not names:
+            return None
+        changes = union_all([self.ws.read(n, CHANGES) for n in names])
+        if before is not None and len(since) >= MERGE_AFTER:
+            return self.ws.step(f"whole/{since[-1]}", lambda: _last_changes(changes))
+        return changes
+
+    def _affected(self, seen: DataFrame, changes: DataFrame) -> DataFrame:
+        """The items whose path a batch can change, as they are after it."""
+        was = _last_changes(changes.join(seen.select("id"), "id", "left_semi")).select(
+            "id", "staged_at", F.col("type").alias("_type"), F.col("listed_at").alias("_listed_at")
+        )
+        fresh = checkpointed(seen.join(was, "id", "left").filter(
+            F.col("_listed_at").isNull() | (F.col("listed_at") < F.col("_listed_at"))
+        ))
+        parts = [fresh.select(*ITEM, "staged_at")]
+        done = fresh.select("id")
+        above = fresh.filter("type = 'folder' OR _type = 'folder'").select(F.col("id").alias("parent_id"))
+        while not above.isEmpty():
+            # Rows that were below these folders once, then those of them that still are.
+            ids = changes.join(above, "parent_id", "left_semi").select("id").distinct()
+            below = checkpointed(
+                _last_changes(changes.join(ids, "id", "left_semi")).join(above, "parent_id", "left_semi")
+                .join(done, "id", "left_anti").select(*ITEM, "staged_at")
+            )
+            parts.append(below)
+            done = done.unionByName(below.select("id"))
+            above = below.filter("type = 'folder'").select(F.col("id").alias("parent_id"))
+        return union_all(parts)
+
+    def _resolve(self, batch: DataFrame, b: int, ts: dt.datetime) -> DataFrame:
+        seen, changes, anchors = first_rows(batch.select(*ITEM)), self._changes(b), None
+        if changes is None:
+            items = seen.withColumn("staged_at", F.lit(None).cast("timestamp"))
+        else:
+            items = checkpointed(self._affected(seen, changes))
+            outside = items.select(F.col("parent_id").alias("id")).distinct().join(items, "id", "left_anti")
+            anchors = checkpointed(_last_changes(changes.join(outside, "id", "left_semi")).filter(
+                "type = 'folder' AND path IS NOT NULL"
+            ).select("id", "path"))
+        found = walk(items.select(*ITEM), self.root_id, self.prefix, dedupe=False, anchors=anchors).items
+        reached = F.col("path").isNotNull()
+        return items.join(found.select("id", "path"), "id", "left").select(
+            *ITEM, "path", F.when(reached, F.coalesce("staged_at", F.lit(ts))).alias("staged_at"), F.lit(b).alias("batch")
+        )
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         b = int(batch_id)
-        if self.ws.committed(f"staged_files/{_version(b)}") is not None:
+        v = _version(b)
+        if self.ws.committed(f"staged_files/{v}") is not None:
             return
         ts = self._run_ts(b)
-        prev_nodes = self._previous("nodes", b)
-        seen = batch.select(*[f.name for f in SOURCE_NODES.fields])
-        if prev_nodes is not None:
-            seen = self.ws.read(prev_nodes, SOURCE_NODES).unionByName(seen)
-        nodes = self.ws.step(f"nodes/{_version(b)}", lambda: first_rows(seen))
-        w = walk(nodes, self.root_id, self.prefix, dedupe=False)
-
-        def added(kind: str, fresh: DataFrame, key: str, base: DataFrame) -> DataFrame:
-            new = fresh.join(base.select(key), key, "left_anti")
-            prev = self._previous(f"added_{kind}", b)
-            if prev is not None:
-                first_seen = self.ws.read(prev).select(key, F.col("exported_at").alias("_first"))
-                new = new.join(first_seen, key, "left").withColumn(
-                    "exported_at", F.coalesce("_first", "exported_at")
-                ).drop("_first")
-            return new
-
-        files = self.ws.step(
-            f"added_files/{_version(b)}",
-            lambda: added("files", walked_files(w, ts), "document_id", self.base_files),
-        )
-        folders = self.ws.step(
-            f"added_folders/{_version(b)}",
-            lambda: added("folders", walked_folders(w, ts), "folder_id", self.base_folders),
-        )
-        self.ws.step(f"staged_folders/{_version(b)}",
-                     lambda: self.base_folders.unionByName(folders.select(*STAGED_FOLDERS.names)))
-        self.ws.step(f"staged_files/{_version(b)}",
-                     lambda: self.base_files.unionByName(files.select(*STAGED_FILES.names)))
+        changes = self.ws.step(f"changes/{v}", lambda: self._resolve(batch, b, ts))
+        self.ws.step(f"staged_folders/{v}", lambda: self._new_rows(changes, "staged_folders"))
+        self.ws.step(f"staged_files/{v}", lambda: self._new_rows(changes, "staged_files"))
+
+    def _new_rows(self, items: DataFrame, kind: str) -> DataFrame:
+        """The reached items as staged rows, without those that the base table holds."""
+        if kind == "staged_files":
+            return staged_file_rows(items, F.col("staged_at")).join(
+                self.base_files.select("document_id"), "document_id", "left_anti")
+        return staged_folder_rows(items, F.col("staged_at")).join(
+            self.base_folders.select("folder_id"), "folder_id", "left_anti")
 
     def latest(self, kind: str = "staged_files") -> DataFrame | None:
-        names = _committed_versions(self.ws, kind)
-        return self.ws.read(f"{kind}/{names[-1]}") if names else None
+        """The whole staging table after the last batch: the base table and all rows staged since."""
+        changes = self._changes()
+        if changes is None:
+            return None
+        base, columns = (
+            (self.base_files, STAGED_FILES) if kind == "staged_files" else (self.base_folders, STAGED_FOLDERS)
+        )
+        return base.unionByName(self._new_rows(_last_changes(changes), kind).select(*columns.names))
+
+
+def _last_changes(changes: DataFrame) -> DataFrame:
+    last = Window.partitionBy("id").orderBy(F.col("batch").desc())
+    return changes.withColumn("_n", F.row_number().over(last)).filter("_n = 1").drop("_n")
 
 
 class CopyResultApplier:
@@ -136,8 +191,8 @@ def _known_outcomes(staged: DataFrame, blobs: DataFrame) -> DataFrame:
     )
 
 
-def _committed_versions(ws: Workspace, kind: str) -> list[str]:
-    return [n for n in fs.list_names(ws.spark, ws.path(kind)) if ws.committed(f"{kind}/{n}")]
+def _committed_versions(ws: Workspace, kind: str, after: str = "") -> list[str]:
+    return [n for n in fs.list_names(ws.spark, ws.path(kind)) if n > after and ws.committed(f"{kind}/{n}")]
 
 
 def _reader(spark: SparkSession, schema, pattern: str | None, max_files_per_trigger: int | None):

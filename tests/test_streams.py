@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import random
 
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -18,6 +19,7 @@ from folio.operators.tree import walk
 from folio.plans.workspace import Workspace
 from folio.schemas import TABLES
 from folio.sources.tables import empty
+from folio.streaming import sync_stream
 from folio.streaming.sync_stream import ListingStager, run_listing_stream
 from tests.conftest import RUN, UTC, bag
 
@@ -74,3 +76,23 @@ def test_two_arrivals_and_a_restart_equal_one_batch(spark, tmp_dir):
     assert rows["f1"].filename == "a.pdf" and rows["f2"].folder_path == "Clients/Acme/Tax"
     # The restart took the second file only: two batches in all.
     assert sorted(os.listdir(f"{tmp_dir}/state/staged_files")) == ["000000000000", "000000000001"]
+
+
+def test_any_split_equals_one_batch_and_a_small_batch_changes_little(spark, tmp_dir, monkeypatch):
+    """Rows arrive in any order: items before their folders, corrections of names and parents late."""
+    monkeypatch.setattr(sync_stream, "MERGE_AFTER", 2)
+    pick = random.Random(11)
+    rows = [node(f"d{i}", pick.choice(["root", "gone", *[f"d{k}" for k in range(i)]]), "folder", f"n{i}", 9) for i in range(25)]
+    rows += [node(f"f{i}", f"d{pick.randrange(25)}", "file", f"x{i}", 9) for i in range(60)]
+    # Earlier captures of some items under another name, type or parent.
+    rows += [node(f"d{i}", pick.choice(["root", "d0", "gone"]), "folder", f"old{i}", i % 5) for i in range(3, 25, 4)]
+    rows += [node(f"f{i}", "d1", "file", f"old{i}", 1) for i in range(0, 60, 7)] + [node("d6", "root", "file", "was a file", 2)]
+    pick.shuffle(rows)
+    stager = _stager(spark, Workspace(spark, f"{tmp_dir}/state"))
+    for b in range(4):
+        stager(spark.createDataFrame(rows[b::4], TABLES["source_nodes"]), b)
+    stager(spark.createDataFrame([node("late", "d0", "file", "late", 9)], TABLES["source_nodes"]), 4)
+    assert stager.ws.read("changes/000000000004").count() == 1
+    whole = walk(spark.createDataFrame([*rows, node("late", "d0", "file", "late", 9)], TABLES["source_nodes"]), "root", "Clients")
+    assert bag(stager.latest().collect()) == bag(walked_files(whole, RUN).collect())
+    assert bag(stager.latest("staged_folders").collect()) == bag(walked_folders(whole, RUN).collect())
