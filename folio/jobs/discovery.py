@@ -11,6 +11,7 @@ from folio.jobs.common import (
 )
 from folio.operators import listing, reports, staging, tree
 from folio.operators.state import read_state
+from folio.sources.live import Children, list_tree
 from folio.sources.tables import listing_scan as scan_listing
 from folio.sources.tables import table_path
 
@@ -273,3 +274,11 @@ def refresh_changed_files(spark: SparkSession, tables_dir: str) -> DataFrame:
     latest = tree.walk(listing.latest_rows(table(spark, tables_dir, "source_nodes")), cfg.root_id, cfg.prefix, dedupe=False)
     out = staging.refresh_changed_files(table(spark, tables_dir, "staged_files"), latest, cfg.ts)
     return scratch(spark, "refresh_changed_files").write(out, "staged_files")
+
+
+def list_live_source(spark: SparkSession, children: Children) -> DataFrame:
+    """List a live folder tree by asking it folder by folder; unreadable folders are marked."""
+    cfg = config()
+    return list_tree(spark, children, cfg.root_id, cfg.prefix).drop("error").select(
+        "id", "parent_id", "type", "name", "path", "level", "size", "modified_at", "content_type", "readable"
+    )
