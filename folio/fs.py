@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import uuid
+
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -27,6 +30,43 @@ def create_empty(spark: SparkSession, p: str) -> None:
     fs.create(jp, True).close()
 
 
+def put_if_absent(spark: SparkSession, p: str, text: str) -> bool:
+    """Create a file with its text in one step; False, and no change, if it exists.
+
+    Local disks link a finished file to the name. Other stores must refuse to create a file that
+    exists and show it only when it is whole, as object stores with conditional writes do.
+    """
+    fs, jp = _fs(spark, p)
+    jvm = spark.sparkContext._jvm
+    fs.mkdirs(jp.getParent())
+    local = fs.getUri().getScheme() == "file"
+    target = jvm.org.apache.hadoop.fs.Path(f"{p}.{uuid.uuid4().hex}") if local else jp
+    try:
+        out = fs.create(target, False)
+        out.write(text.encode())
+        out.close()
+        if local:
+            files = jvm.java.nio.file.Files
+            files.createLink(*[jvm.java.io.File(x.toUri().getPath()).toPath() for x in (jp, target)])
+        return True
+    except Py4JJavaError:
+        if fs.exists(jp):
+            return False
+        raise
+    finally:
+        if local:
+            fs.delete(target, False)
+
+
+def read_text(spark: SparkSession, p: str) -> str:
+    fs, jp = _fs(spark, p)
+    stream = fs.open(jp)
+    try:
+        return bytes(spark.sparkContext._jvm.org.apache.commons.io.IOUtils.toByteArray(stream)).decode()
+    finally:
+        stream.close()
+
+
 def rename(spark: SparkSession, source: str, target: str) -> None:
     """Move a file or folder to a path that must not exist yet."""
     fs, jp = _fs(spark, source)
