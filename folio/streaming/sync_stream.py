@@ -29,6 +29,7 @@ from folio.operators.staging import apply_copy_outcomes, outcome_of, staged_file
 from folio.operators.tree import checkpointed, union_all, walk
 from folio.plans.workspace import Workspace
 from folio.schemas import SOURCE_BLOBS, SOURCE_NODES, STAGED_FILES, STAGED_FOLDERS
+from folio.sources.listing_by_time import ListingByTime
 
 ITEM = SOURCE_NODES.names
 # An item as of one batch: its first capture, its path if the root reaches it, and when it was staged.
@@ -223,6 +224,30 @@ def run_listing_stream(spark: SparkSession, source: str, stager: ListingStager,
     return out if out is not None else stager.base_files
 
 
+def run_listing_stream_by_time(spark: SparkSession, table: str, stager: ListingStager, checkpoint: str,
+                               span: dt.timedelta) -> DataFrame:
+    """Stage the listing table at path `table` in batches that each cover `span` of listing time, then stop.
+
+    Returns the final staged_files. Restarting with the same checkpoint goes on behind the last span
+    begun, also if the table has got later rows since. Rows added with times already covered are not
+    read: a table that gets such rows should be streamed file by file (`run_listing_stream`).
+    """
+    spark.dataSource.register(ListingByTime)
+    at = F.col("listed_at")
+    first, last = spark.read.schema(SOURCE_NODES).parquet(table).agg(F.unix_micros(F.min(at)), F.unix_micros(F.max(at))).first()
+    q = (
+        spark.readStream.format(ListingByTime.name())
+        .options(path=table, progress=f"{checkpoint}/spans", first=first or 0, last=last or 0, span=span // dt.timedelta(microseconds=1))
+        .load().writeStream.foreachBatch(stager).option("checkpointLocation", f"{checkpoint}/stream").start()
+    )
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    out = stager.latest()
+    return out if out is not None else stager.base_files
+
+
 def run_copy_stream(spark: SparkSession, source: str, applier: CopyResultApplier, checkpoint: str,
                     max_files_per_trigger: int | None = None, pattern: str | None = None
                     ) -> DataFrame:
