@@ -84,7 +84,7 @@ def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A quality score for every document, learned without the fold marked as held out."""
     docs, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
     held_out = in_fold(F.col("doc_id"))
-    model = train_quality(docs, labels.filter(~held_out))
+    model = train_quality(docs.filter(~held_out), labels.filter(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), quality_score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= GOOD_SCORE).cast("int")
     )

@@ -48,6 +48,8 @@ _PHONE_LENGTHS = {
     "10": "1 7 30 44 52 57 58 63 90 91 92 98", "7,8": "372 591 598", "7,9": "46 353 354 359 381", "8,9": "32 36 51 66 385 886 961 971 972",
     "8,10": "20 60 64 82", "9,10": "81 84", "10,11": "54 55 86", "7,11": "39 49", "8,12": "62",
 }
+# Calling codes of one and two digits; all others have three.
+CALLING_CODE = r"1|7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d{3}"
 _WHOLE_PHONE = "|".join(
     rf"(?:{codes.replace(' ', '|')})(?: ?\(0\))?{_PHONE_DIGIT}{{{digits}}}(?!\w|[.-]\d)" for digits, codes in _PHONE_LENGTHS.items()
 )
@@ -123,8 +125,8 @@ def _digits(text: Column) -> Column:
 def _refill(shape: Column, filling: Column) -> Column:
     """`shape` with its letters and digits replaced, in order, by the characters of `filling`."""
     def fill(c: Column, i: Column, made: Column) -> Column:
-        before = F.length(F.regexp_replace(F.substring(shape, F.lit(1), i), "[ -]", ""))
-        return F.when(c.isin(" ", "-"), c).otherwise(F.substring(made, before + 1, F.lit(1)))
+        before = F.length(F.regexp_replace(F.substring(shape, F.lit(1), i), "[^0-9A-Za-z]", ""))
+        return F.when(c.rlike("[^0-9A-Za-z]"), c).otherwise(F.substring(made, before + 1, F.lit(1)))
 
     return _with(filling, lambda made: F.array_join(F.transform(F.split(shape, ""), lambda c, i: fill(c, i, made)), ""))
 
@@ -185,10 +187,10 @@ def _ipv4(value: Column, key: str) -> Column:
 
 
 def _phone(value: Column, key: str) -> Column:
-    """The country code stays; numbers have 8 to 15 digits."""
-    code = F.regexp_extract(value, r"^\+\d{1,3}(?=\D)", 0)
+    """The calling code stays, with a (0) behind it; the other digits change alike in every spelling."""
+    code = F.regexp_extract(value, rf"^\+(?:{CALLING_CODE})(?:[ .-]?\(0\))?", 0)
     rest = F.substring(value, F.length(code) + 1, F.length(value))
-    made = F.concat(code, permute_text(rest, key, "phone"))
+    made = F.concat(code, _refill(rest, permute_text(_digits(rest), key, "phone")))
     return F.when(F.length(_digits(value)).between(8, 15), made).otherwise(value)
 
 
@@ -229,7 +231,8 @@ def pseudonymise(docs: DataFrame, key: str, text_col: str = "text") -> DataFrame
     addresses. Each is moved by a Feistel permutation under `key` within its own format: digits
     stay digits, check digits are right again, dates are dates, separators stay. Equal values get
     equal pseudonyms in all documents, different values of a format different ones (but for dates
-    with slashes, which are written day or month first). A number that isn't valid stays as it is.
+    with slashes, which are written day or month first). Cards, accounts and telephone numbers count as
+    equal however they are spaced, telephone numbers also with or without their calling code. A number that isn't valid stays as it is.
     Where telephone numbers of one country differ in length, a short number right behind one can't be
     told from its last digits and is taken as part of it.
 

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Documents that a classifier is fitted on, at most: labelled ones, and as many without a label.
+# Documents that a classifier is fitted on, at most: trusted good ones, and as many of all.
 FIT_ROWS = 20_000
 
 FEATURES = (
@@ -122,45 +122,37 @@ def in_fold(doc_id: Column, fold: int = 2, folds: int = 4) -> Column:
     return F.coalesce(F.crc32(doc_id.cast("string")) % folds == fold, F.lit(False))
 
 
-def _drawn_features(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> tuple[np.ndarray, np.ndarray]:
-    """(good, features) of the documents in `sample` (id, good), one row for each row of it at most."""
+def _features_of(docs: DataFrame, sample: DataFrame, id_col: str, text_col: str) -> np.ndarray:
+    """Features of the documents whose ids are in `sample`, one row for each id at most, by id."""
     # The sample is bounded, so it can be broadcast and no text is shuffled.
-    met = docs.join(F.broadcast(sample), docs[id_col] == sample["id"]).select("id", "good", text_features(docs[text_col]).alias("x"))
-    drawn = met.groupBy("id", "good").agg(F.min("x").alias("x")).toArrow().sort_by([("id", "ascending"), ("good", "ascending")])
-    good = drawn["good"].to_numpy().astype(bool)
-    return good, drawn["x"].combine_chunks().flatten().to_numpy().reshape(len(good), len(FEATURES))
+    met = docs.join(F.broadcast(sample), docs[id_col] == sample["id"]).select("id", text_features(docs[text_col]).alias("x"))
+    drawn = met.groupBy("id").agg(F.min("x").alias("x")).toArrow().sort_by("id")
+    return drawn["x"].combine_chunks().flatten().to_numpy().reshape(len(drawn), len(FEATURES))
 
 
 def train_quality(
     docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     label_col: str = "quality", rows: int = FIT_ROWS, seed: int = 7,
 ) -> QualityModel:
-    """Fit on a sample of `rows` labelled documents, drawn by a seeded hash of their ids.
-
-    Documents labelled 1 are the trusted good texts. If others are labelled too, the unlabelled set
-    is the whole sample with its labels put aside, and the class prior is the share of label 1 among
-    all rows of `labels`. If only good texts are labelled, the unlabelled set is a sample of `rows`
-    documents without a label, and the prior is estimated (see `estimate_prior`). Rows without an id
-    or a label are left out; of documents that share an id, one counts. With no good texts, or none
-    to hold against them, every text gets the prior as its score (1 if there are no labels at all).
+    """Fit on trusted good texts and unlabelled ones, `rows` documents of each at most.
+
+    Documents labelled 1 are the trusted good texts; other labels are not used. The unlabelled set is
+    drawn from all of `docs`, whatever their labels, and the share of good texts in it is estimated
+    (see `estimate_prior`). Both samples follow a seeded hash of the ids. Rows without an id or a label
+    are left out; of documents that share an id, one counts. With no good text to learn from, nothing
+    speaks against any text, and all score 1.
     """
-    known = labels.filter(F.col(id_col).isNotNull() & F.col(label_col).isNotNull()).select(
-        F.col(id_col).alias("id"), (F.col(label_col) == 1).cast("int").alias("good")
-    )
-    prior = known.agg(F.avg("good")).first()[0]
-    prior = 1.0 if prior is None else prior
     order = F.xxhash64("id", F.lit(seed))
-    good, x = _drawn_features(docs, known.orderBy(order, "id", "good").limit(rows), id_col, text_col)
-    if prior == 1 and good.any():
-        ids = docs.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
-        others = ids.join(known, "id", "left_anti").orderBy(order, "id").limit(rows).withColumn("good", F.lit(0))
-        _, unlabelled = _drawn_features(docs, others, id_col, text_col)
-        if len(unlabelled):
-            return fit_positive_unlabelled(x, unlabelled, estimate_prior(x, unlabelled))
-    if not 0 < prior < 1 or not good.any():
-        odds = np.log(max(prior, 1e-9) / max(1 - prior, 1e-9))
-        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.append(np.zeros(2 * len(FEATURES)), odds))
-    return fit_positive_unlabelled(x[good], x, prior)
+
+    def drawn(ids: DataFrame) -> np.ndarray:
+        ids = ids.select(F.col(id_col).alias("id")).filter("id IS NOT NULL").distinct()
+        return _features_of(docs, ids.orderBy(order, "id").limit(rows), id_col, text_col)
+
+    good = drawn(labels.filter(F.col(label_col) == 1))
+    if not len(good):
+        return QualityModel(np.zeros(len(FEATURES)), np.ones(len(FEATURES)), np.append(np.zeros(2 * len(FEATURES)), 40.0))
+    unlabelled = drawn(docs)
+    return fit_positive_unlabelled(good, unlabelled, estimate_prior(good, unlabelled))
 
 
 def quality_score(text: Column, model: QualityModel) -> Column:

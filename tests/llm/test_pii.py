@@ -72,3 +72,22 @@ def test_runs_without_python(spark):
     plan = pseudonymise(docs, "k")._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan and "Arrow" not in plan
     assert pseudonymise(docs.limit(0), "k").count() == 0
+
+
+def test_a_telephone_number_keeps_its_link_in_every_spelling(spark):
+    # Telephone numbers made up for the test, or reserved for examples.
+    spellings = [
+        ["+1 212 555 0100", "+1-212-555-0100", "+12125550100", "+1 (212) 555-0100", "(212) 555-0100", "212-555-0100", "212.555.0100"],
+        ["+44 20 7946 0958", "+442079460958", "+44 (0)20 7946 0958", "+44-20-7946-0958"],
+        ["+353 1 234 5678", "+35312345678"],
+    ]
+    rows = [(i, n) for i, same in enumerate(spellings) for n in same]
+    made = pseudonymise(spark.createDataFrame(rows, "i int, text string").coalesce(1), "k").select("i", "text").collect()
+    codes, subscribers = ("1", "44", "353"), {}
+    for (i, before), (_, after) in zip(rows, made):
+        assert re.sub(r"\d", "9", after) == re.sub(r"\d", "9", before) and after != before
+        head = re.match(rf"\+{codes[i]}(?: \(0\))?", before)
+        head = head[0] if head else ""
+        assert after.startswith(head)
+        subscribers.setdefault(i, set()).add(re.sub(r"\D", "", after[len(head):]))
+    assert all(len(s) == 1 for s in subscribers.values()), subscribers
