@@ -17,13 +17,15 @@ from folio.llm.jobs import GOOD_SCORE, mixture, pii_key, table
 from folio.llm.pii import pseudonymise
 from folio.llm.quality import in_fold, quality_score, train_quality
 from folio.llm.simhash import simhash_groups
+from folio.llm.tables import as_rows, with_rows
 from folio.session import checkpoint_dir
 
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents that the quality classifier takes as good."""
     raw, labels = table(spark, tables_dir, "documents"), table(spark, tables_dir, "labels")
-    model = train_quality(raw, labels.filter(~in_fold(F.col("doc_id"))))
+    trained_on = ~in_fold(F.col("doc_id"))
+    model = train_quality(raw.filter(trained_on), labels.filter(trained_on))
     return docs.filter(quality_score(docs["text"], model) >= GOOD_SCORE)
 
 
@@ -45,15 +47,15 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents without notable benchmark passages."""
-    found = find_contamination(docs, table(spark, tables_dir, "benchmark"))
-    return found.filter("NOT contaminated").select(*docs.columns)
+    """Documents without notable benchmark passages; those without a text have none."""
+    found = find_contamination(docs.select(as_rows(docs), "text"), table(spark, tables_dir, "benchmark"))
+    return with_rows(found.filter("NOT contaminated"))
 
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """All documents, with pseudonyms for personal data."""
-    made = pseudonymise(docs, pii_key(spark))
-    return made.withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns)
+    """All documents, with pseudonyms for personal data, and n_chars as the length of the new text."""
+    made = pseudonymise(docs.select(as_rows(docs, "text", "n_chars"), "text"), pii_key(spark))
+    return with_rows(made, "text", F.length("text").cast("long").alias("n_chars")).select(*docs.columns)
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
