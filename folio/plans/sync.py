@@ -75,10 +75,19 @@ def resolve_root(state: DataFrame, cfg: SyncConfig) -> str:
     return row[0].value
 
 
-def _metric_rows(df: DataFrame, names: list[str]) -> DataFrame:
-    """Turn a one-row frame of counts into (metric, value) rows."""
-    pairs = ", ".join(f"'{n}', CAST(`{n}` AS BIGINT)" for n in names)
-    return df.selectExpr(f"stack({len(names)}, {pairs}) AS (metric, value)")
+# The metrics that each output gives: rows of it that meet a condition, counted while it is written.
+COUNTED = {
+    "replicate_folders/outcomes": {"folders_created": "outcome = 'created'", "folder_errors": "outcome != 'created'"},
+    "replicate_files/outcomes": {"files_copied": "outcome = 'ok'", "file_errors": "outcome != 'ok'"},
+    "register/new_documents": {"documents_inserted": "true"},
+    "backfill_folders/catalog_folders": {"links_wired": "_wired"},
+    "backfill_documents/assignments": {
+        "documents_assigned": "folder_id IS NOT NULL", "documents_unresolved": "folder_id IS NULL",
+    },
+    "enrich/catalog_documents": {
+        "groups_matched": "_matched", "groups_changed": "_changed", "documents_enqueued": "_go",
+    },
+}
 
 
 class _Run:
@@ -105,7 +114,7 @@ class _Run:
         if self.ws.committed(name) is not None:
             out = self.ws.read(name, schema)
         else:
-            out = self.ws.write(build(), name)
+            out = self.ws.write(build(), name, {n: F.expr(c) for n, c in COUNTED.get(name, {}).items()})
         self.seconds[name] = round(time.perf_counter() - t0, 3)
         self.out[name] = out
         if self.stop_after == name:
@@ -273,40 +282,13 @@ class _Run:
         )
         self.done("record_state")
 
-    def metrics(self, skip_discovery: bool) -> DataFrame:
-        """(metric, value) rows, aggregated from the committed outputs on demand."""
-        seen = (self.ws.get_value("discover/seen") or "0 0").split()
-        parts = [
-            self.spark.createDataFrame(
-                [("files_seen", int(seen[0])), ("folders_seen", int(seen[1]))],
-                "metric string, value bigint",
-            ),
-            _metric_rows(self.out["replicate_folders/outcomes"].agg(
-                F.count_if(F.col("outcome") == "created").alias("folders_created"),
-                F.count_if(F.col("outcome") != "created").alias("folder_errors"),
-            ), ["folders_created", "folder_errors"]),
-            _metric_rows(self.out["replicate_files/outcomes"].agg(
-                F.count_if(F.col("outcome") == "ok").alias("files_copied"),
-                F.count_if(F.col("outcome") != "ok").alias("file_errors"),
-            ), ["files_copied", "file_errors"]),
-            _metric_rows(self.out["register/new_documents"].agg(
-                F.count(F.lit(1)).alias("documents_inserted")), ["documents_inserted"]),
-            _metric_rows(self.out["backfill_folders/catalog_folders"].agg(
-                F.count_if("_wired").alias("links_wired")), ["links_wired"]),
-            _metric_rows(self.out["backfill_documents/assignments"].agg(
-                F.count_if(F.col("folder_id").isNotNull()).alias("documents_assigned"),
-                F.count_if(F.col("folder_id").isNull()).alias("documents_unresolved"),
-            ), ["documents_assigned", "documents_unresolved"]),
-            _metric_rows(self.out["enrich/catalog_documents"].agg(
-                F.count_if("_matched").alias("groups_matched"),
-                F.count_if("_changed").alias("groups_changed"),
-                F.count_if("_go").alias("documents_enqueued"),
-            ), ["groups_matched", "groups_changed", "documents_enqueued"]),
-        ]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+    def metrics(self) -> DataFrame:
+        """(metric, value) rows, as counted when the outputs were written."""
+        files, folders = (self.ws.get_value("discover/seen") or "0 0").split()
+        rows = {"files_seen": int(files), "folders_seen": int(folders)}
+        for name in COUNTED:
+            rows |= self.ws.counts(name)
+        return self.spark.createDataFrame(list(rows.items()), "metric string, value bigint")
 
 
 def recorded_config(ws: Workspace, cfg: SyncConfig) -> SyncConfig:
@@ -363,14 +345,15 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
         "assignments": r.out["backfill_documents/assignments"],
         "new_documents": r.out["register/new_documents"],
     }
-    return SyncResult(tables=tables, metrics=r.metrics(skip_discovery), workspace=ws,
+    return SyncResult(tables=tables, metrics=r.metrics(), workspace=ws,
                       outputs=outputs, seconds=r.seconds)
 
 
 def publish(result: SyncResult, location: str) -> None:
     """Write the run's final staging, state, account and catalog tables as a table set at `location`.
 
-    The next run starts from that set, with a new listing and new fetches. The location must not
+    The next run starts from that set, with a new listing and new fetches. The staging tables are
+    partitioned by `processed`, so that what is pending is read without the rest. The location must not
     exist yet. The set is written beside it and moved there at the end, so it is complete or absent.
     """
     spark = result.workspace.spark
@@ -378,7 +361,8 @@ def publish(result: SyncResult, location: str) -> None:
         raise FileExistsError(location)
     made = f"{location.rstrip('/')}-{uuid.uuid4().hex}.partial"
     for name, df in result.tables.items():
-        df.write.mode("errorifexists").parquet(table_path(made, name))
+        parts = ["processed"] if name in ("staged_files", "staged_folders") else []
+        df.write.mode("errorifexists").partitionBy(*parts).parquet(table_path(made, name))
     fs.rename(spark, made, location)
 
 

@@ -12,10 +12,12 @@ lineage, so a lost executor only recomputes the current step.
 from __future__ import annotations
 
 import base64
+import json
 import uuid
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio import fs
@@ -67,13 +69,26 @@ class Workspace:
             reader = reader.schema(schema)
         return reader.parquet(where)
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write `df` as the committed output `name` and return it read back."""
+    def write(self, df: DataFrame, name: str, counts: dict[str, Column] | None = None) -> DataFrame:
+        """Write `df` as the committed output `name` and return it read back.
+
+        `counts` names conditions. The rows that meet each are counted while they are written, and the
+        numbers are committed with the output (see `counts`).
+        """
         attempt = f"attempt-{uuid.uuid4().hex}"
+        if counts:
+            seen = Observation()
+            df = df.observe(seen, *[F.count(F.when(c, 1)).alias(n) for n, c in counts.items()])
         df.write.mode("errorifexists").parquet(self.path(name, attempt))
+        if counts:
+            self.put_value(f"{name}/counts-{attempt}", json.dumps(seen.get))
         fs.create_empty(self.spark, self.path(name, _MARKER + attempt))
         return self.read(name, df.schema)
 
+    def counts(self, name: str) -> dict[str, int]:
+        """What was counted while the committed output `name` was written."""
+        return json.loads(self.get_value(f"{name}/counts-{self._marked(name, _MARKER)}") or "{}")
+
     def step(self, name: str, build: Callable[[], DataFrame]) -> DataFrame:
         """The committed output `name`, computing and writing it only if absent."""
         if self.committed(name) is not None:
