@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import defaultdict
 from html import unescape
 
 import pyarrow as pa
@@ -51,26 +53,32 @@ _P = (frozenset(["p"]), frozenset(["td", "th", "caption", "button", "object", "l
 # A comment; an opening tag with its attributes; a closing tag; anything else in angle brackets. A
 # tag with an odd quotation mark ends at its first bracket.
 _MARKUP = re.compile(
-    r"<(?:(!--)(?:.*?-->|.*)|([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)"
+    r"<(?:(!--)(?:-?>|.*?--!?>|.*)|([a-zA-Z][^\s/>]*+)((?:[^>\"']++|\"[^\"]*+\"|'[^']*+')*+>|[^>]*+>)"
     r"|/([a-zA-Z][^\s/>]*+)[^>]*+>|[!?/][^>]*+>)", re.S
 )
 _RAW_ENDS = {tag: re.compile(rf"</{tag}[\s/>]", re.I) for tag in RAW}
 _ATTRIBUTE = re.compile(r"([^\s=/\"'>]+)(?:\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+)))?")
-# Boxes (lists, cells, quotes) deeper than this are laid out in line with the one around them.
-MAX_DEPTH = 16
-# Cells are padded to their column's width up to this many characters.
-MAX_PAD = 60
+# Browsers nest elements no deeper than this. Boxes (lists, cells, quotes) further in are laid out in
+# line with the one around them; list items keep their marks.
+MAX_DEPTH = 512
+# Lines of a cell are padded to their column's width up to this many characters, so that one endless
+# line doesn't multiply the size of its table.
+MAX_PAD = 1000
+# Fields whose value is the label of a button.
+_BUTTONS = frozenset(["submit", "reset", "button"])
+_TABLE_PARTS = frozenset(["table", "tr", "tbody", "thead", "tfoot"])
 
 
 class Flow:
     """Text of one box: white space collapsed, blocks on lines of their own."""
 
-    __slots__ = ("parts", "gap", "space")
+    __slots__ = ("parts", "gap", "space", "mark")
 
     def __init__(self) -> None:
         self.parts: list[str] = []
         self.gap = 0  # line breaks owed before the next text
         self.space = False  # a space owed before the next text
+        self.mark = ""  # of a list item that has no text yet
 
     def text(self, text: str) -> None:
         words = " ".join(text.split())
@@ -85,7 +93,8 @@ class Flow:
         if self.gap and self.parts:
             self.parts.append("\n" * self.gap)
         self.gap, self.space = 0, False
-        self.parts.append(text)
+        self.parts.append(self.mark + text)
+        self.mark = ""
 
     def block(self, lines: int) -> None:
         self.gap, self.space = max(self.gap, lines), False
@@ -131,6 +140,8 @@ def layout_table(rows: list[list[tuple[str, int]]]) -> str:
             cells.append((text.split("\n"), sum(widths[at:at + span]) + 3 * (span - 1)))
             at += span
         for i in range(max((len(lines) for lines, _ in cells), default=0)):
+            while i and len(cells[-1][0]) <= i:
+                cells.pop()  # nothing follows in this column
             out.append(" | ".join((lines[i] if i < len(lines) else "").ljust(width) for lines, width in cells).rstrip())
     return "\n".join(out)
 
@@ -142,11 +153,14 @@ class Page:
         root = Element("html", None)
         root.flow = Flow()
         self.open = [root]
+        self.places: dict[str, list[int]] = defaultdict(list)  # of each tag in `open`, but for the root
         self.flows = [root.flow]
         self.styles = styles or Styles()
         self.complete = styles is not None  # the style sheets are known from the start
         self.late = False  # a style sheet came after text that it may hide or show
         self.tables = 0
+        self.title: str | None = None
+        self.links: list[str] = []
 
     def start(self, tag: str, attributes: str) -> None:
         if self.open[-1].tag == "head" and tag not in IN_HEAD:
@@ -167,6 +181,8 @@ class Page:
         if "=" in attributes or "hidden" in attributes:
             for m in _ATTRIBUTE.finditer(attributes):
                 given.setdefault(m[1].lower(), unescape(m[2] or m[3] or m[4] or ""))
+        if tag == "a" and "href" in given:
+            self.links.append(given["href"].strip())
         element.gone = parent.gone or tag in HIDDEN or "hidden" in given or element.drawn and tag in UNSEEN_PARTS
         if not element.gone and (self.styles.hiding or "style" in given):
             self.apply_styles(element)
@@ -178,6 +194,8 @@ class Page:
         if tag in VOID or element.drawn and attributes.endswith("/>"):
             if tag == "img" and given.get("alt") and not element.hidden:
                 self.flows[-1].text(f" {given['alt']} ")
+            elif tag == "input" and given.get("type", "").lower() in _BUTTONS and not element.hidden:
+                self.flows[-1].text(f" {given.get('value', '')} ")
             return
         if not element.hidden:
             deep = len(self.flows) > MAX_DEPTH
@@ -195,6 +213,9 @@ class Page:
                 self.flows.append(element.flow)
                 span = given.get("colspan", "1")
                 element.span = max(1, min(100, int(span))) if re.fullmatch(r"\d{1,4}", span) else 1
+            elif tag == "li":
+                self.flows[-1].mark = self.marker()
+        self.places[tag].append(len(self.open))
         self.open.append(element)
 
     def set_apart(self, element: Element, parent: Element) -> None:
@@ -221,25 +242,20 @@ class Page:
 
     def close_implied(self, closed: frozenset[str], stops: frozenset[str]) -> None:
         """Close the outermost element of `closed` that is open within the nearest of `stops`."""
-        at = None
-        for i in range(len(self.open) - 1, max(0, len(self.open) - 100), -1):
-            tag = self.open[i].tag
-            if tag in stops:
-                break
-            if tag in closed:
-                at = i
-        if at is not None:
-            self.close_to(at)
+        stop = max((self.places[t][-1] for t in stops if self.places.get(t)), default=0)
+        inside = [p[bisect(p, stop)] for t in closed if (p := self.places.get(t)) and p[-1] > stop]
+        if inside:
+            self.close_to(min(inside))
 
     def end(self, tag: str) -> None:
-        if tag in ("br", "p") and not any(e.tag == tag for e in self.open):
-            return self.start(tag, "") if tag == "br" else None
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i].tag == tag:
-                return self.close_to(i)
-            if self.open[i].tag in _CELL and tag not in ("table", "tr", "tbody", "thead", "tfoot"):
-                return None  # a stray end tag doesn't leave its cell
-        return None
+        places = self.places.get(tag)
+        if not places:
+            if tag == "br":
+                self.start(tag, "")
+            return
+        # A stray end tag doesn't leave its cell.
+        if tag in _TABLE_PARTS or not any(self.places[c][-1:] > places[-1:] for c in _CELL):
+            self.close_to(places[-1])
 
     def close_to(self, at: int) -> None:
         while len(self.open) > at:
@@ -247,6 +263,7 @@ class Page:
 
     def close(self) -> None:
         e = self.open.pop()
+        self.places[e.tag].pop()
         if e.hidden:
             return
         if e.drawn and e.tag in ("text", "mtd"):
@@ -265,6 +282,8 @@ class Page:
                 mark = "> " if e.tag == "blockquote" else self.marker()
                 indent = "> " if e.tag == "blockquote" else " " * len(mark)
                 around.put(mark + text.replace("\n", "\n" + indent))
+        elif e.tag == "li":
+            self.flows[-1].mark = ""
         if e.rows is not None:
             self.tables -= 1
             rows = [r for r in e.rows if any(text for text, _ in r)]
@@ -297,6 +316,10 @@ class Page:
         elif top.tag not in ("table", "tr", "tbody", "thead", "tfoot") or not text.isspace():
             self.flows[-1].text(text)
 
+    def shown(self) -> str:
+        """The text of the whole page."""
+        return self.flows[0].done().strip("\n")
+
     def apply_styles(self, element: Element) -> None:
         own, style = names(element.tag, element.given), element.given.get("style", "")
         if style or element.unseen or "*" in self.styles.hiding or not self.styles.hiding.isdisjoint(own):
@@ -313,20 +336,26 @@ class Page:
             self.late = self.late or self.styles.count > known and (len(self.flows) > 1 or bool(self.flows[0].parts))
 
 
+def read_page(html: str | None) -> Page:
+    """The page with all its elements read and closed."""
+    page = _read_page(html or "", Page())
+    if page.late and page.styles.hiding:
+        page = _read_page(html or "", Page(page.styles))
+    return page
+
+
 def page_text(html: str | None) -> str:
     """All text that a page shows, without its markup; empty for null and empty pages.
 
     Tags that HTML lets an author leave out are implied. Scripts, styles, page heads and elements
     hidden by an attribute, by their own style or by the page's style sheets give no text. What is
     hidden only in print, on some screens or until a style shows it again stays. Formulas and drawings
-    give their text in line, without annotations, descriptions and definitions. Blocks stand on their own lines, paragraphs between empty ones, lists keep their bullets
-    and numbers, and the cells of a table are aligned. Broken markup never fails: an unclosed
-    comment or tag hides what follows it or stands as text.
+    give their text in line, without annotations, descriptions and definitions. Blocks stand on their
+    own lines, paragraphs between empty ones, lists keep their bullets and numbers, buttons their
+    labels, and the cells of a table are aligned. Broken markup never fails: an unclosed comment or
+    tag hides what follows it or stands as text.
     """
-    page = _read_page(html or "", Page())
-    if page.late and page.styles.hiding:
-        page = _read_page(html or "", Page(page.styles))
-    return page.flows[0].done().strip("\n")
+    return read_page(html).shown()
 
 
 def _read_page(html: str, page: Page) -> Page:
@@ -337,7 +366,7 @@ def _read_page(html: str, page: Page) -> Page:
             page.text(html[at:m.start()])
         at = m.end()
         if m[1]:
-            if not m[0].endswith("-->"):
+            if not m[0].endswith(("-->", "--!>")):
                 at = len(html)
         elif m[2]:
             tag = m[2].lower()
@@ -347,6 +376,8 @@ def _read_page(html: str, page: Page) -> Page:
             if tag in RAW and page.open[-1].tag == tag:  # not if it closed itself
                 end = _RAW_ENDS[tag].search(html, at)
                 stop = end.start() if end else len(html)
+                if tag == "title" and page.title is None and not page.open[-1].drawn:
+                    page.title = " ".join(unescape(html[at:stop]).split())
                 page.add_styles(html[at:stop]) if tag == "style" else page.text(html[at:stop])
                 at = stop
         elif m[4]:

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from folio.llm.html_text import page_text
+from folio.llm.html_text import read_page
 
 SCHEMA = (
     "warc_type string, record_id string, refers_to string, target_uri string, payload_digest string, "
@@ -22,8 +22,8 @@ SCHEMA = (
 )
 _COLUMNS = [part.split()[0] for part in SCHEMA.split(", ")]
 _CHARSET = re.compile(rb"charset\s*=\s*[\"']?([\w.:-]+)", re.I)
-_TITLE = re.compile(r"<title[^>]*>(.*?)</title", re.I | re.S)
-_LINK = re.compile(r"<a\s[^>]*?href\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s>\"']+))", re.I)
+# Compressed bytes read at once; what was read before a fault is kept.
+_PIECE = 1 << 16
 
 Headers = list[tuple[str, str]]
 
@@ -46,32 +46,53 @@ def field(fields: Headers, name: str) -> str | None:
     return next((v for k, v in fields if k.lower() == name.lower()), None)
 
 
-def _joined_chunks(body: bytes) -> bytes:
+def _joined_chunks(body: bytes) -> tuple[bytes, bool]:
+    """The content of a chunked body, and whether it has its last chunk. Archives may have joined the
+    chunks already; such a body stays as it is."""
     parts, at = [], 0
-    while (end := body.find(b"\r\n", at)) >= 0:
-        size = re.match(rb"[0-9a-fA-F]{1,8}", body[at:end])
-        if not size or not int(size[0], 16):
-            break
-        parts.append(body[end + 2:end + 2 + int(size[0], 16)])
-        at = end + 4 + int(size[0], 16)
-    return b"".join(parts)
-
-
-def read_body(fields: Headers, body: bytes) -> bytes | None:
-    """The response body without transfer and content coding; None if it can't be read."""
+    while (end := body.find(b"\r\n", at)) >= 0 and (size := re.match(rb"[0-9a-fA-F]{1,8}\s*(?:;|\Z)", body[at:end])):
+        length = int(size[0].strip(b"; \t"), 16)
+        if not length:
+            return b"".join(parts), True
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 4 + length
+    return (b"".join(parts), False) if parts else (body, True)
+
+
+def _inflated(body: bytes, bits: int) -> tuple[bytes, bool] | None:
+    """The content of all members of a compressed body, and whether the last one is whole; None if
+    nothing can be read."""
+    parts, at = [], 0
+    while at < len(body):
+        member = zlib.decompressobj(bits)
+        while at < len(body) and not member.eof:
+            piece = body[at:at + _PIECE]
+            try:
+                parts.append(member.decompress(piece))
+            except zlib.error:
+                return (b"".join(parts), False) if parts else None
+            at += len(piece) - len(member.unused_data)
+        if not member.eof:
+            return b"".join(parts), False
+        if not body.startswith(b"\x1f\x8b", at):
+            break  # padding
+    return b"".join(parts), True
+
+
+def read_body(fields: Headers, body: bytes) -> tuple[bytes | None, bool]:
+    """The response body without transfer and content coding (None if it can't be read), and whether
+    it is whole."""
+    whole = True
     if "chunked" in (field(fields, "Transfer-Encoding") or "").lower():
-        body = _joined_chunks(body)
+        body, whole = _joined_chunks(body)
     coding = (field(fields, "Content-Encoding") or "identity").lower()
     if coding in ("identity", ""):
-        return body
-    if coding not in ("gzip", "x-gzip", "deflate"):
-        return None
-    for bits in (47, -15):  # gzip or zlib by their header, else bare deflate
-        try:
-            return zlib.decompressobj(bits).decompress(body)
-        except zlib.error:
-            continue
-    return None
+        return body, whole
+    # By the header of the data: gzip or zlib. Some servers send deflate without any.
+    for bits in {"gzip": (47,), "x-gzip": (47,), "deflate": (47, -15)}.get(coding, ()):
+        if found := _inflated(body, bits):
+            return found[0], found[1] and whole
+    return None, whole
 
 
 def body_text(kind: str, body: bytes) -> str:
@@ -115,17 +136,17 @@ def derive(record: bytes | None) -> list[tuple]:
     block = block[:int(length)] if length and length.isdigit() else block.removesuffix(b"\r\n\r\n")
     status, headers, raw = read_headers(block)
     kind = (field(headers, "Content-Type") or "").lower()
-    body = read_body(headers, raw)
-    page = "html" in kind
-    text = body_text(kind, body) if body is not None and (page or kind.startswith("text/")) else None
-    about = {"source": source, "status": status, "http_headers": headers, "payload_bytes": len(raw)}
-    if page and text is not None:
-        title = _TITLE.search(text)
-        about["title"] = " ".join(title[1].split()) if title else None
-        about["links"] = [a or b or c for a, b, c in _LINK.findall(text)]
+    body, whole = read_body(headers, raw)
+    html = "html" in kind
+    text = body_text(kind, body) if body is not None and (html or kind.startswith("text/")) else None
+    about = {"source": source, "status": status, "http_headers": headers, "payload_bytes": len(raw), "whole": whole}
+    if html and text is not None:
+        page = read_page(text)
+        about |= {"title": page.title, "links": page.links}
+        text = page.shown()
     rows = [derived_record("metadata", "application/json", json.dumps(about, ensure_ascii=False), source)]
     if text is not None:
-        rows.append(derived_record("conversion", "text/plain", page_text(text) if page else text, source))
+        rows.append(derived_record("conversion", "text/plain", text, source))
     return rows
 
 
@@ -133,7 +154,8 @@ def derive_records(responses: DataFrame, record_col: str = "record") -> DataFram
     """Metadata and conversion records of WARC response records (one whole record a row, binary).
 
     Every response gives a `metadata` record: JSON with all WARC and HTTP header fields of the
-    source in order, its status line, payload size, title and links. A response with readable HTML or
+    source in order, its status line, payload size, title and links, and whether the body is whole or
+    breaks off. A response with readable HTML or
     plain text also gives a `conversion` record with its visible text. Both name the source in
     WARC-Refers-To and keep its URI, date and payload digest. Ids are derived from the source's, so
     a task that runs again writes the same records.
