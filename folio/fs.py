@@ -14,6 +14,12 @@ def _fs(spark: SparkSession, p: str):
     return jpath.getFileSystem(sc._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, p: str) -> str:
+    """The full address of a path."""
+    fs, jp = _fs(spark, p)
+    return fs.makeQualified(jp).toString()
+
+
 def exists(spark: SparkSession, p: str) -> bool:
     fs, jp = _fs(spark, p)
     return bool(fs.exists(jp))

@@ -34,9 +34,10 @@ from folio.operators.state import upsert_state
 from folio.operators.tree import files_seen, walk
 from folio.plans.workspace import Workspace
 from folio.schemas import (
-    CATALOG_DOCUMENTS, CATALOG_FOLDERS, COPY_OUTCOMES, CREATABLE, STAGED_FILES, STAGED_FOLDERS,
-    SYNC_STATE, TABLES,
+    CATALOG_DOCUMENTS, CATALOG_FOLDERS, COPY_OUTCOMES, CREATABLE, PARTITIONS, STAGED_FILES,
+    STAGED_FOLDERS, SYNC_STATE, TABLES,
 )
+from folio.sources.buckets import BUCKET_KEYS, write_buckets
 from folio.sources.objects import FileStore, TableStore
 from folio.sources.tables import empty, read_table, table_path
 
@@ -349,20 +350,26 @@ def run_sync(spark: SparkSession, location: str, cfg: SyncConfig, run_id: str |
                       outputs=outputs, seconds=r.seconds)
 
 
-def publish(result: SyncResult, location: str) -> None:
+def publish(result: SyncResult, location: str, buckets: int | None = None) -> None:
     """Write the run's final staging, state, account and catalog tables as a table set at `location`.
 
     The next run starts from that set, with a new listing and new fetches. The staging tables are
     partitioned by `processed`, so that what is pending is read without the rest. The location must not
     exist yet. The set is written beside it and moved there at the end, so it is complete or absent.
+
+    With `buckets`, staged files are kept in that many buckets by document id, and the joins of later
+    runs on that id don't shuffle them (see `folio.sources.buckets`).
     """
     spark = result.workspace.spark
     if fs.exists(spark, location):
         raise FileExistsError(location)
     made = f"{location.rstrip('/')}-{uuid.uuid4().hex}.partial"
     for name, df in result.tables.items():
-        parts = ["processed"] if name in ("staged_files", "staged_folders") else []
-        df.write.mode("errorifexists").partitionBy(*parts).parquet(table_path(made, name))
+        parts, path = PARTITIONS.get(name, ()), table_path(made, name)
+        if buckets and name in BUCKET_KEYS:
+            write_buckets(df, path, BUCKET_KEYS[name], buckets, parts)
+        else:
+            df.write.mode("errorifexists").partitionBy(*parts).parquet(path)
     fs.rename(spark, made, location)
 
 

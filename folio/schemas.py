@@ -87,5 +87,8 @@ REQUIRED: dict[str, tuple[str, ...]] = {
     "catalog_documents": ("id",),
 }
 
+# Columns by which published tables are partitioned.
+PARTITIONS: dict[str, tuple[str, ...]] = {"staged_files": ("processed",), "staged_folders": ("processed",)}
+
 # Tables a first run may lack; they read as empty.
 CREATABLE = ("staged_files", "staged_folders", "sync_state")

@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from folio import fs
-from folio.schemas import CREATABLE, REQUIRED, TABLES
+from folio.schemas import CREATABLE, PARTITIONS, REQUIRED, TABLES
+from folio.sources.buckets import BUCKET_KEYS, bucket_count, read_buckets
 
 
 def table_path(location: str, name: str) -> str:
@@ -29,12 +30,17 @@ def empty(spark: SparkSession, name: str) -> DataFrame:
 
 
 def read_table(spark: SparkSession, location: str, name: str) -> DataFrame:
-    """One table of the set, with its declared schema; creatable tables read empty if absent."""
+    """One table of the set, with its declared schema; creatable tables read empty if absent.
+
+    A table published in buckets is read by them.
+    """
     p = table_path(location, name)
     if not fs.exists(spark, p):
         if name in CREATABLE:
             return empty(spark, name)
         raise FileNotFoundError(f"required table {name} is missing at {p}")
+    if name in BUCKET_KEYS and (buckets := bucket_count(spark, p)):
+        return read_buckets(spark, p, TABLES[name], BUCKET_KEYS[name], buckets, PARTITIONS.get(name, ()))
     return spark.read.schema(TABLES[name]).parquet(p)
 
 
