@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -272,10 +274,13 @@ _BUSIEST_DOCS_SQL = """(SELECT arg_min(account_id, (-n, account_id)) FROM (
   SELECT account_id, count(*) AS n FROM catalog_documents WHERE account_id IS NOT NULL GROUP BY 1))"""
 
 
-def account_backfill(spark: SparkSession, tables_dir: str, account_id: str | None = None
-                     ) -> DataFrame:
+def account_backfill(spark: SparkSession, tables_dir: str, account_id: str | None = None,
+                     run_ts: dt.datetime | None = None) -> DataFrame:
     """Folder backfill and document placement for one account (default: the account with
-    the most catalog folders); every other account's rows stay as they are."""
+    the most catalog folders); every other account's rows stay as they are.
+
+    Ids of new folders depend on `run_ts`, by default the time of this very call, so folders rebuilt
+    after a rollback get new ids."""
     sf, st = table(spark, tables_dir, "staged_folders"), table(spark, tables_dir, "staged_files")
     acc = table(spark, tables_dir, "accounts")
     cf, d = table(spark, tables_dir, "catalog_folders"), table(spark, tables_dir, "catalog_documents")
@@ -283,8 +288,7 @@ def account_backfill(spark: SparkSession, tables_dir: str, account_id: str | Non
     if a is None:  # an empty catalog has no account to work on
         return d.select("id", "document_id", "account_id", "folder_id").limit(0)
     ws = scratch(spark, "account_backfill")
-    # Under the time of this very call, so folders rebuilt after a rollback get new ids.
-    folders, _, _ = hier.backfill_folders(sf, acc, cf, a)
+    folders, _, _ = hier.backfill_folders(sf, acc, cf, a, run_ts=run_ts)
     folders = ws.write(folders, "catalog_folders")
     placed, _ = hier.backfill_documents(d, st, folders, a)
     placed = ws.write(placed, "catalog_documents")

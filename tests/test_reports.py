@@ -125,7 +125,7 @@ def test_account_backfill_equals_the_whole_backfill_restricted_to_the_account(
     loc = f"{data_root}/{dataset}"
     t = {n: read_table(spark, loc, n) for n in (
         "staged_folders", "staged_files", "accounts", "catalog_folders", "catalog_documents")}
-    got = hierarchy.account_backfill(spark, loc)
+    got = hierarchy.account_backfill(spark, loc, run_ts=RUN_TS)
     a = got.first().account_id
     folders, _, _ = hier.backfill_folders(t["staged_folders"], t["accounts"], t["catalog_folders"],
                                           run_ts=RUN_TS)
