@@ -22,7 +22,7 @@ from folio.schemas import SOURCE_NODES
 
 Children = Callable[[str], Iterable[dict]]
 
-# Items sent back at once.
+# Items sent back at once, of one folder or of many.
 PAGE = 10_000
 _FOUND = pa.schema([
     ("parent_id", pa.string()), ("above", pa.string()), ("id", pa.string()), ("type", pa.string()),
@@ -39,19 +39,20 @@ def _ask(children: Children):
     """A row for each item of the given folders (id, path), and one without an id for each folder."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = []
         for batch in batches:
             for folder, path in zip(*(batch.column(c).to_pylist() for c in ("id", "path"))):
-                rows, error = [], None
+                error = None
                 try:
                     for item in children(folder):
                         rows.append({**item, "parent_id": folder, "above": path})
-                        if len(rows) == PAGE:
+                        if len(rows) >= PAGE:
                             yield pa.RecordBatch.from_pylist(rows, _FOUND)
                             rows = []
                 except Exception as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 rows.append({"parent_id": folder, "error": error})
-                yield pa.RecordBatch.from_pylist(rows, _FOUND)
+        yield pa.RecordBatch.from_pylist(rows, _FOUND)
 
     return run
 

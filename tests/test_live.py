@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
+import pyarrow as pa
+
 from folio.config import SyncConfig
 from folio.operators.tree import walk
 from folio.plans.sync import run_sync
-from folio.sources.live import FileSystemFolders, as_listing, list_tree
+from folio.sources.live import FileSystemFolders, _ask, as_listing, list_tree
 from folio.sources.tables import empty
 from tests.conftest import RUN
 
@@ -61,3 +63,10 @@ def test_a_source_that_changes_while_it_is_read(spark):
     assert got == {
         "a": ("A", True), "b": ("B", True), "c": ("B/C", True), "x": ("A/X", False), "f": ("A", None), "g": ("A/X", None),
     }
+
+
+def test_answers_of_many_folders_are_sent_together():
+    asked = pa.RecordBatch.from_pydict({"id": [str(n) for n in range(5_000)], "path": ["Clients"] * 5_000})
+    sent = list(_ask(lambda folder: [{"id": f"{folder}/x", "type": "file", "name": "x"}])(iter([asked])))
+    assert len(sent) == 2 and sum(batch.num_rows for batch in sent) == 10_000
+    assert sum(batch.column("id").null_count for batch in sent) == 5_000
