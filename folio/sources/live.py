@@ -52,6 +52,9 @@ def _ask(children: Children):
                 except Exception as exc:
                     error = f"{type(exc).__name__}: {exc}"
                 rows.append({"parent_id": folder, "error": error})
+                if len(rows) >= PAGE:
+                    yield pa.RecordBatch.from_pylist(rows, _FOUND)
+                    rows = []
         yield pa.RecordBatch.from_pylist(rows, _FOUND)
 
     return run
