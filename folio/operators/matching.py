@@ -14,6 +14,10 @@ This is exact: every match is found and no false pair is produced. Paths are
 deduplicated first (map-side), so a folder holding a large share of all
 files costs one row, and the result joins back on the path. There are at most as many
 lengths as the longest root has characters.
+
+Few prefixes are roots. A bitmap of the roots' hashes, of a size that doesn't
+grow with them, goes to all tasks, so that nearly all other prefixes are
+dropped before the join.
 """
 
 from __future__ import annotations
@@ -21,6 +25,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Bits of the bitmap of roots; it is sent as at most a 64th as many numbers.
+ROOT_BITS = 1 << 24
+
+
 def root_lengths(roots: DataFrame, root_col: str = "root_path") -> list[int]:
     """Distinct lengths of the non-NULL roots that do not end in '/'."""
     r = F.col(root_col)
@@ -51,6 +59,19 @@ def candidate_prefixes(text: str, lengths: list[int]) -> F.Column:
     return F.expr(at_slash)
 
 
+def _likely_roots(cands: DataFrame, roots: DataFrame, root_col: str) -> DataFrame:
+    """The candidates whose prefix may be a root: all that are, and few others."""
+    def bit(col: str) -> F.Column:
+        return F.pmod(F.xxhash64(col), F.lit(ROOT_BITS))
+
+    mask = F.expr("shiftleft(1L, cast(_bit % 64 AS int))")
+    word = F.expr("_bit div 64").alias("_word")
+    held = roots.select(bit(root_col).alias("_bit")).groupBy(word).agg(F.bit_or(mask).alias("_held"))
+    return cands.withColumn("_bit", bit("_prefix")).select("*", word).join(F.broadcast(held), "_word").filter(
+        F.col("_held").bitwiseAND(mask) != 0
+    ).select(*cands.columns)
+
+
 def prefix_pairs(texts: DataFrame, text_col: str, roots: DataFrame, root_col: str = "root_path",
                  lengths: list[int] | None = None) -> DataFrame:
     """(text, root columns...) for every distinct text and every root that prefixes it."""
@@ -63,6 +84,7 @@ def prefix_pairs(texts: DataFrame, text_col: str, roots: DataFrame, root_col: st
     r = roots.filter(F.col(root_col).isNotNull()).withColumn(
         "_slash", F.col(root_col).endswith("/")
     )
+    cands = _likely_roots(cands, r, root_col)
     return cands.join(
         r, (cands["_prefix"] == r[root_col]) & (cands["_slash"] == r["_slash"])
     ).drop("_prefix", "_slash").withColumnRenamed("_t", text_col)
