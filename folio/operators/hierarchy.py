@@ -150,16 +150,26 @@ def backfill_folders(staged_folders: DataFrame, accounts: DataFrame, catalog_fol
 
 
 def document_candidates(documents: DataFrame, staged_files: DataFrame,
-                        account_id: str | None = None, segments: int = 2) -> DataFrame:
-    """Live, unplaced documents with an account whose staged file lies below the account root."""
+                        account_id: str | None = None, segments: int = 2, new: DataFrame | None = None) -> DataFrame:
+    """Live, unplaced documents with an account whose staged file lies below the account root.
+
+    `new` are further documents that come with their file's `_folder_path`, so they need no lookup.
+    """
     files = staged_files.select(
         "document_id", relative_path(F.col("folder_path"), segments).alias("relative_path")
     ).filter(F.col("relative_path") != "")
-    docs = documents.filter(
+    unplaced = (
         F.col("deleted_at").isNull() & F.col("account_id").isNotNull()
         & F.col("folder_id").isNull() & in_scope("account_id", account_id)
-    ).select("id", "document_id", "account_id")
-    return docs.join(files, "document_id").select("id", "document_id", "account_id", "relative_path")
+    )
+    columns = ["id", "document_id", "account_id", "relative_path"]
+    found = documents.filter(unplaced).select(*columns[:3]).join(files, "document_id").select(*columns)
+    if new is None:
+        return found
+    path = relative_path(F.col("_folder_path"), segments)
+    return found.unionByName(
+        new.filter(unplaced).select(*columns[:3], path.alias("relative_path")).filter(F.col("relative_path") != "")
+    )
 
 
 def _live_lookup(catalog_folders: DataFrame) -> DataFrame:
@@ -169,9 +179,9 @@ def _live_lookup(catalog_folders: DataFrame) -> DataFrame:
 
 
 def assign_folders(documents: DataFrame, staged_files: DataFrame, catalog_folders: DataFrame,
-                   account_id: str | None = None, segments: int = 2) -> DataFrame:
+                   account_id: str | None = None, segments: int = 2, new: DataFrame | None = None) -> DataFrame:
     """Each candidate with the live folder of its account at its relative path (NULL if none)."""
-    c = document_candidates(documents, staged_files, account_id, segments)
+    c = document_candidates(documents, staged_files, account_id, segments, new)
     return c.join(_live_lookup(catalog_folders), ["account_id", "relative_path"], "left").select(
         "id", "account_id", "relative_path", "folder_id", "document_id"
     )
