@@ -85,26 +85,31 @@ class ListingStager:
 
     def _affected(self, seen: DataFrame, changes: DataFrame) -> DataFrame:
         """The items whose path a batch can change, as they are after it."""
-        was = _last_changes(changes.join(seen.select("id"), "id", "left_semi")).select(
-            "id", "staged_at", F.col("type").alias("_type"), F.col("listed_at").alias("_listed_at")
-        )
+        was = _last_changes(
+            changes.select("id", "type", "listed_at", "staged_at", "batch").join(seen.select("id"), "id", "left_semi")
+        ).select("id", "staged_at", F.col("type").alias("_type"), F.col("listed_at").alias("_listed_at"))
         fresh = checkpointed(seen.join(was, "id", "left").filter(
             F.col("_listed_at").isNull() | (F.col("listed_at") < F.col("_listed_at"))
         ))
-        parts = [fresh.select(*ITEM, "staged_at")]
-        done = fresh.select("id")
         above = fresh.filter("type = 'folder' OR _type = 'folder'").select(F.col("id").alias("parent_id"))
+        items = fresh.select(*ITEM, "staged_at")
+        if above.isEmpty():
+            return items
+        # All other items by their ids alone. Only folders lead further down.
+        links = checkpointed(
+            _last_changes(changes.select("id", "parent_id", "type", "batch"))
+            .join(fresh.select("id"), "id", "left_anti").select("id", "parent_id", "type")
+        )
+        folders = checkpointed(links.filter("type = 'folder'").select("id", "parent_id"))
+        moved = [above]
         while not above.isEmpty():
-            # Rows that were below these folders once, then those of them that still are.
-            ids = changes.join(above, "parent_id", "left_semi").select("id").distinct()
-            below = checkpointed(
-                _last_changes(changes.join(ids, "id", "left_semi")).join(above, "parent_id", "left_semi")
-                .join(done, "id", "left_anti").select(*ITEM, "staged_at")
+            above = checkpointed(
+                folders.join(above, "parent_id", "left_semi").select(F.col("id").alias("parent_id"))
+                .join(union_all(moved), "parent_id", "left_anti")
             )
-            parts.append(below)
-            done = done.unionByName(below.select("id"))
-            above = below.filter("type = 'folder'").select(F.col("id").alias("parent_id"))
-        return union_all(parts)
+            moved.append(above)
+        ids = links.join(union_all(moved), "parent_id", "left_semi").select("id")
+        return items.unionByName(_last_changes(changes.join(ids, "id", "left_semi")).select(*ITEM, "staged_at"))
 
     def _resolve(self, batch: DataFrame, b: int, ts: dt.datetime) -> DataFrame:
         seen, changes, anchors = first_rows(batch.select(*ITEM)), self._changes(b), None
@@ -113,10 +118,12 @@ class ListingStager:
         else:
             items = checkpointed(self._affected(seen, changes))
             outside = items.select(F.col("parent_id").alias("id")).distinct().join(items, "id", "left_anti")
-            anchors = checkpointed(_last_changes(changes.join(outside, "id", "left_semi")).filter(
+            anchors = checkpointed(_last_changes(
+                changes.select("id", "type", "path", "batch").join(outside, "id", "left_semi")
+            ).filter(
                 "type = 'folder' AND path IS NOT NULL"
             ).select("id", "path"))
-        found = walk(items.select(*ITEM), self.root_id, self.prefix, dedupe=False, anchors=anchors).items
+        found = walk(items.select(*ITEM), self.root_id, self.prefix, dedupe=False, anchors=anchors, chains=False).items
         reached = F.col("path").isNotNull()
         return items.join(found.select("id", "path"), "id", "left").select(
             *ITEM, "path", F.when(reached, F.coalesce("staged_at", F.lit(ts))).alias("staged_at"), F.lit(b).alias("batch")
