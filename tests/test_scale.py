@@ -4,10 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.sql import functions as F
+
+from folio.operators.bitmaps import bitmap, in_bitmap
 from folio.operators.documents import enqueue_documents, new_documents, propagate_match_group
 from folio.operators.hierarchy import assign_folders
 from folio.operators.matching import _likely_roots, prefix_pairs
-from folio.operators.staging import stage_new_files
+from folio.operators.staging import (
+    apply_copied, apply_copy_outcomes, copy_plan, fetched_plan, missing_first, objects_to_write, stage_new_files,
+)
 from folio.operators.tree import walk
 from folio.schemas import TABLES
 
@@ -50,3 +55,27 @@ def test_new_documents_need_no_second_lookup(spark):
     done = propagate_match_group(queued, None)[0]
     expected = propagate_match_group(enqueue_documents(plain, staged, AT)[0], accounts)[0]
     assert sorted(done.collect(), key=str) == sorted(expected.collect(), key=str)
+
+
+def test_files_and_their_content_are_joined_once(spark):
+    # Made-up files: "1" and "2" share a key, "3" is gone, "4" has no answer, "5" holds the key of "6" already.
+    names = {"1": "a", "2": "a", "3": "c", "4": "d", "5": "e", "6": "e"}
+    staged = spark.createDataFrame([(i, n, "A", 1, None, None, AT, i == "5") for i, n in names.items()], TABLES["staged_files"])
+    answers = [("1", 200, b"%PDF-1"), ("2", 200, b"GIF89a"), ("3", 404, None), ("6", 200, b"x")]
+    blobs = spark.createDataFrame(answers, TABLES["source_blobs"])
+    plan, narrow = fetched_plan(staged, blobs), copy_plan(staged, blobs)
+    assert sorted(plan.select(narrow.columns).collect()) == sorted(narrow.collect())
+    written = objects_to_write(plan, staged)
+    assert sorted(written.collect()) == sorted(objects_to_write(narrow, staged, blobs).collect())
+    assert {(r.document_id, bytes(r.content)) for r in written.collect()} == {("2", b"GIF89a"), ("6", b"x")}
+    marked = apply_copied(staged, plan.localCheckpoint())
+    expected = apply_copy_outcomes(staged, missing_first(narrow, blobs))
+    assert sorted(marked.collect(), key=str) == sorted(expected.collect(), key=str)
+    assert "Exchange" not in marked._jdf.queryExecution().toString()
+
+
+def test_only_files_that_may_share_a_key_are_compared(spark):
+    held = bitmap(spark.range(50), F.xxhash64("id"))
+    flags = in_bitmap(spark.range(5000), F.xxhash64("id"), held, "may").filter("may")
+    found = {r.id for r in flags.collect()}
+    assert set(range(50)) <= found and len(found) < 60
