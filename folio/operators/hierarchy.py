@@ -25,6 +25,7 @@ from pyspark.sql import types as T
 from folio.config import UTC, iso_text
 from folio.functions.ids import document_id_for, folder_id_for
 from folio.functions.paths import base_name, parent_path, relative_path
+from folio.operators.bitmaps import likely_matches
 from folio.operators.documents import DOC_COLUMNS, flag_counts
 from folio.operators.listing import first_rows
 from folio.operators.matching import accounts_for_folders, prefix_pairs
@@ -92,21 +93,18 @@ def link_parents(catalog_folders: DataFrame, account_id: str | None = None,
                  keep_flags: bool = False) -> tuple[DataFrame, DataFrame]:
     """Wire each live, unlinked folder with a '/' in its path to the live folder at its parent path.
 
-    Only those candidates meet the parent lookup; every other row passes
-    through without a shuffle, so a catalog that is mostly linked costs one
-    aggregate, not a join of the whole table.
+    Only those candidates and their likely parents meet; every other row passes
+    through without a shuffle.
 
     Returns (next catalog_folders, report with `links_wired`).
     """
-    parents = live(catalog_folders).groupBy(
-        "account_id", F.col("path").alias("_ppath")
-    ).agg(F.min("id").alias("_pid"))
     child = F.coalesce(
         F.col("deleted_at").isNull() & F.col("parent_id").isNull()
         & F.col("path").contains("/") & in_scope("account_id", account_id),
         F.lit(False),
     )
     cand = catalog_folders.filter(child).withColumn("_ppath", parent_path(F.col("path")))
+    parents = _live_lookup(catalog_folders, cand, "_ppath").withColumnRenamed("folder_id", "_pid")
     j = cand.join(parents, ["account_id", "_ppath"], "left")
     linked = j.select(
         *[
@@ -153,18 +151,20 @@ def _unplaced(account_id: str | None) -> F.Column:
 def document_candidates(documents: DataFrame, staged_files: DataFrame,
                         account_id: str | None = None, segments: int = 2) -> DataFrame:
     """Live, unplaced documents with an account whose staged file lies below the account root."""
-    files = staged_files.select(
+    unplaced = documents.filter(_unplaced(account_id)).select("id", "document_id", "account_id")
+    files = likely_matches(staged_files.select("document_id", "folder_path"), unplaced, ["document_id"]).select(
         "document_id", relative_path(F.col("folder_path"), segments).alias("relative_path")
     ).filter(F.col("relative_path") != "")
-    return documents.filter(_unplaced(account_id)).select("id", "document_id", "account_id").join(
-        files, "document_id"
-    ).select("id", "document_id", "account_id", "relative_path")
+    return unplaced.join(files, "document_id").select("id", "document_id", "account_id", "relative_path")
 
 
-def _live_lookup(catalog_folders: DataFrame) -> DataFrame:
-    return live(catalog_folders).groupBy(
-        "account_id", F.col("path").alias("relative_path")
-    ).agg(F.min("id").alias("folder_id"))
+def _live_lookup(catalog_folders: DataFrame, wanted: DataFrame | None, path: str) -> DataFrame:
+    """The live folder (`folder_id`) at each account_id and `path`, of those that `wanted` may hold if given."""
+    keys = ["account_id", path]
+    folders = live(catalog_folders).select("account_id", F.col("path").alias(path), "id")
+    if wanted is not None:
+        folders = likely_matches(folders, wanted, keys)
+    return folders.groupBy(*keys).agg(F.min("id").alias("folder_id"))
 
 
 def find_folders(new: DataFrame, catalog_folders: DataFrame, account_id: str | None = None,
@@ -176,9 +176,7 @@ def find_folders(new: DataFrame, catalog_folders: DataFrame, account_id: str | N
     """
     path = relative_path(F.col("_folder_path"), segments)
     keyed = new.withColumn("_relative_path", F.when(_unplaced(account_id) & (path != ""), path)).drop("id")
-    folders = _live_lookup(catalog_folders).select(
-        "account_id", F.col("relative_path").alias("_relative_path"), F.col("folder_id").alias("_fid")
-    )
+    folders = _live_lookup(catalog_folders, keyed, "_relative_path").withColumnRenamed("folder_id", "_fid")
     return keyed.join(folders, ["account_id", "_relative_path"], "left").withColumn(
         "id", document_id_for("account_id", "document_id")
     ).select(*new.columns, "_relative_path", "_fid")
@@ -192,16 +190,24 @@ def assignments(new: DataFrame) -> DataFrame:
     )
 
 
+def folders_of(candidates: DataFrame, catalog_folders: DataFrame, few: bool = False) -> DataFrame:
+    """Each row of `document_candidates` with the live folder at its path.
+
+    With `few`, the candidates are read once more first, so that other folders stay out of the join.
+    """
+    lookup = _live_lookup(catalog_folders, candidates if few else None, "relative_path")
+    return candidates.join(lookup, ["account_id", "relative_path"], "left").select(
+        "id", "account_id", "relative_path", "folder_id", "document_id"
+    )
+
+
 def assign_folders(documents: DataFrame, staged_files: DataFrame, catalog_folders: DataFrame,
                    account_id: str | None = None, segments: int = 2, new: DataFrame | None = None) -> DataFrame:
     """Each candidate with the live folder of its account at its relative path (NULL if none).
 
     `new` are further documents, which hold their file's `_folder_path`; `find_folders` may have run on them.
     """
-    c = document_candidates(documents, staged_files, account_id, segments)
-    found = c.join(_live_lookup(catalog_folders), ["account_id", "relative_path"], "left").select(
-        "id", "account_id", "relative_path", "folder_id", "document_id"
-    )
+    found = folders_of(document_candidates(documents, staged_files, account_id, segments), catalog_folders)
     if new is None:
         return found
     if "_fid" not in new.columns:
@@ -384,6 +390,7 @@ def path_variants(staged_folders: DataFrame) -> DataFrame:
 __all__ = [
     "assign_folders", "assignments", "backfill_documents", "backfill_folders",
     "catalog_invariants", "dangling_account_roots", "document_candidates", "find_folders",
+    "folders_of",
     "folder_path_parts", "insert_catalog_folders", "link_parents", "live", "path_variants",
     "unplaced_document_causes",
     "rollback_folders", "unresolved_documents", "with_relative_path",

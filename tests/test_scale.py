@@ -7,11 +7,11 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from folio.operators.bitmaps import bitmap, in_bitmap
-from folio.operators.documents import enqueue_documents, new_documents, propagate_match_group
-from folio.operators.hierarchy import assign_folders
+from folio.operators.documents import enqueue_documents, new_documents, propagate_match_group, unregistered_files
+from folio.operators.hierarchy import _live_lookup, assign_folders
 from folio.operators.matching import _likely_roots, prefix_pairs
 from folio.operators.staging import (
-    apply_copied, apply_copy_outcomes, copy_plan, fetched_plan, missing_first, objects_to_write, stage_new_files,
+    apply_copied, apply_copy_outcomes, copied_files, copy_plan, fetched_plan, missing_first, objects_to_write, stage_new_files,
 )
 from folio.operators.tree import walk
 from folio.schemas import TABLES
@@ -79,3 +79,33 @@ def test_only_files_that_may_share_a_key_are_compared(spark):
     flags = in_bitmap(spark.range(5000), F.xxhash64("id"), held, "may").filter("may")
     found = {r.id for r in flags.collect()}
     assert set(range(50)) <= found and len(found) < 60
+
+
+def test_only_folders_that_are_looked_for_reach_the_lookup(spark):
+    folders = spark.range(5000).selectExpr(
+        "concat('f', id) AS id", "'a' AS account_id", "'n' AS name", "concat('A/', id) AS path",
+        "CAST(NULL AS string) AS parent_id", "CAST(NULL AS timestamp) AS deleted_at",
+    )
+    wanted = spark.createDataFrame([("a", "A/1"), ("a", "A/77"), ("b", "A/2"), ("a", None)], "account_id string, place string")
+    found = {(r.place, r.folder_id) for r in _live_lookup(folders, wanted, "place").collect()}
+    assert {("A/1", "f1"), ("A/77", "f77")} <= found and len(found) < 20
+
+
+def test_unregistered_files_are_found_by_their_ids(spark):
+    ids = ["1", "1", "2", "3", None]
+    staged = spark.createDataFrame([(i, "n", "A/B", 1, "image/png", None, AT, True) for i in ids], TABLES["staged_files"])
+    documents = spark.createDataFrame([("2",), (None,), ("9",)], "document_id string")
+    assert sorted(str(r.document_id) for r in unregistered_files(staged, documents).collect()) == ["1", "1", "3", "None"]
+
+
+def test_files_copied_just_now_are_registered_without_a_second_look(spark):
+    # Made-up files: "1" was copied earlier, "2" and "3" are copied now, "4" can't be read; the catalog has "3".
+    staged = spark.createDataFrame([(i, i, "A/B", 1, None, None, AT, i == "1") for i in "1234"], TABLES["staged_files"])
+    blobs = spark.createDataFrame([("2", 200, b"%PDF-1"), ("3", 200, b"GIF89a"), ("4", 500, None)], TABLES["source_blobs"])
+    accounts = spark.createDataFrame([("a", "A/B/", "g")], "id string, root_path string, match_group_id string")
+    documents = spark.createDataFrame([("d", "3", *[None] * 13)], TABLES["catalog_documents"])
+    plan = fetched_plan(staged, blobs, documents)
+    told = new_documents(staged, accounts, documents, "x", copied=copied_files(plan.filter("NOT registered")))
+    plain = new_documents(apply_copied(staged, plan), accounts, documents, "x")
+    assert sorted(told.collect(), key=str) == sorted(plain.collect(), key=str)
+    assert {r.document_id for r in told.collect()} == {"1", "2"}
